@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.operators.copies import latest_copy
@@ -50,15 +50,17 @@ def increment_slice(spark: SparkSession, tables: str,
     """Invoices with mark < id <= end, with their current date and status and copy count.
 
     mark is the largest id dated before ``mark_before`` and end the largest id
-    dated on or after ``end_from``; both bounds are one-row aggregates joined
-    to every invoice as a broadcast of that single row.
+    dated on or after ``end_from``.  Both come from one one-row aggregate and
+    are applied as literal bounds, which the Parquet scan can use.
     """
     inv = _invoice_ids(spark, tables)
     bounds = inv.agg(
         F.max(F.when(F.col("date") < F.lit(mark_before), F.col("id"))).alias("mark"),
-        F.max(F.when(F.col("date") >= F.lit(end_from), F.col("id"))).alias("end_id"))
-    inside = inv.join(F.broadcast(bounds),
-                      (inv["id"] > bounds["mark"]) & (inv["id"] <= bounds["end_id"]), "inner")
+        F.max(F.when(F.col("date") >= F.lit(end_from), F.col("id"))).alias("end_id")).collect()[0]
+    if bounds["mark"] is None or bounds["end_id"] is None:
+        inside = inv.limit(0)
+    else:
+        inside = inv.where((F.col("id") > bounds["mark"]) & (F.col("id") <= bounds["end_id"]))
     per_id = inside.groupBy("id").agg(
         F.max_by(F.struct("date", "status"), "fetched_at").alias("cur"),
         F.count("*").cast("int").alias("copies"))
