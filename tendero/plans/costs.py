@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tendero.functions.catalog import product_family, stock_on_hand, stock_start_date
 from tendero.operators.costing import latest_lines, name_summary
 from tendero.operators.costing import purchase_stats as stats_of
-from tendero.plans.documents import current_catalog, purchase_line_table
+from tendero.plans.documents import (
+    DOCUMENT_VIEWS_SQL,
+    current_catalog,
+    purchase_line_table,
+    trunc_quotient_sql,
+)
 from tendero.sources.landed import integer_id
 
 # The product looked up by ``product_purchase_history`` unless another is named.
@@ -73,3 +78,71 @@ def cost_report(catalog: DataFrame, purchase_lines: DataFrame) -> DataFrame:
 def product_cost_report(spark: SparkSession, tables: str) -> DataFrame:
     """Stock, family, usual supplier, average and last purchase cost per catalog item."""
     return cost_report(current_catalog(spark, tables), purchase_line_table(spark, tables))
+
+
+
+_Q = trunc_quotient_sql("sum(total)", "sum(cantidad)")
+_U = trunc_quotient_sql("n.total", "n.cantidad")
+
+# Reference SQL pieces: per-name statistics written as their direct
+# definitions (mode by row_number, last price by joining the last date back).
+_STATS_CTES = f"""
+named AS (SELECT * FROM purchase_lines WHERE nombre IS NOT NULL),
+sums AS (
+  SELECT nombre, CAST(coalesce(sum(cantidad), 0) AS DECIMAL(18,4)) AS cantidad,
+         CAST(coalesce(sum(total), 0) AS DECIMAL(18,4)) AS total,
+         max(fecha) AS fecha_ult_compra, CAST({_Q} AS BIGINT) AS promedio
+  FROM named GROUP BY nombre),
+sup AS (
+  SELECT nombre, proveedor, count(*) AS lines,
+         row_number() OVER (PARTITION BY nombre ORDER BY count(*) DESC, proveedor) AS rk
+  FROM named WHERE proveedor IS NOT NULL GROUP BY nombre, proveedor),
+last_price AS (
+  SELECT l.nombre, CAST(max(CASE WHEN n.total IS NOT NULL THEN {_U} END) AS BIGINT) AS price
+  FROM sums l JOIN named n ON n.nombre = l.nombre AND n.fecha = l.fecha_ult_compra
+  GROUP BY l.nombre)
+"""
+
+PURCHASE_STATS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_STATS_CTES}
+SELECT s.nombre, s.cantidad, s.total, p.proveedor, s.fecha_ult_compra, s.promedio
+FROM sums s LEFT JOIN (SELECT * FROM sup WHERE rk = 1) p ON p.nombre = s.nombre
+"""
+
+USUAL_SUPPLIER_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_STATS_CTES},
+names AS (SELECT nombre, count(DISTINCT proveedor) AS suppliers FROM named GROUP BY nombre)
+SELECT n.nombre, p.proveedor, CAST(coalesce(p.lines, 0) AS BIGINT) AS lines,
+       CAST(n.suppliers AS BIGINT) AS suppliers
+FROM names n LEFT JOIN (SELECT * FROM sup WHERE rk = 1) p ON p.nombre = n.nombre
+"""
+
+LAST_PURCHASE_PRICE_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_STATS_CTES}
+SELECT s.nombre, s.fecha_ult_compra, lp.price AS precio_ult_compra
+FROM sums s JOIN last_price lp ON lp.nombre = s.nombre
+"""
+
+LATEST_PURCHASE_ROWS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_STATS_CTES}
+SELECT n.doc_id, n.line_no, n.nombre, n.fecha, n.cantidad, n.total, n.proveedor,
+       s.fecha_ult_compra
+FROM named n JOIN sums s ON n.nombre = s.nombre AND n.fecha = s.fecha_ult_compra
+"""
+
+PRODUCT_COST_REPORT_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_STATS_CTES}
+SELECT c.name AS nombre,
+       CASE WHEN cardinality(c.inventory) > 1
+            THEN TRY_CAST(trim(c.inventory['availableQuantity']) AS DECIMAL(18,4)) END
+         AS cantidad_x,
+       c.customFields[2].value AS familia,
+       CASE WHEN cardinality(c.inventory) > 1
+            THEN TRY_CAST(trim(c.inventory['initialQuantityDate']) AS DATE) END
+         AS "fecha-inicial",
+       p.proveedor, s.fecha_ult_compra, s.promedio, lp.price AS precio_ult_compra
+FROM cur_prod c
+JOIN sums s ON s.nombre = c.name
+JOIN last_price lp ON lp.nombre = s.nombre
+LEFT JOIN (SELECT * FROM sup WHERE rk = 1) p ON p.nombre = s.nombre
+"""

@@ -103,3 +103,57 @@ def array_count(array: str | Column) -> Column:
     """Number of elements, 0 for a null array."""
     arr = F.col(array) if isinstance(array, str) else array
     return F.coalesce(F.size(arr), F.lit(0))
+
+
+# Reference SQL (DuckDB dialect) for the document views above, over views named
+# invoices, bills and products.  Queries' reference SQL starts with
+# ``WITH {DOCUMENT_VIEWS_SQL}`` and checks the Spark plans independently.
+DOCUMENT_VIEWS_SQL = """
+cur_inv AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(id AS BIGINT) AS doc_id,
+           row_number() OVER (PARTITION BY CAST(id AS BIGINT) ORDER BY fetched_at DESC) AS rn
+    FROM invoices) WHERE rn = 1),
+first_inv AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(id AS BIGINT) AS doc_id,
+           row_number() OVER (PARTITION BY CAST(id AS BIGINT) ORDER BY fetched_at) AS rn
+    FROM invoices) WHERE rn = 1),
+cur_bill AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(id AS BIGINT) AS doc_id,
+           row_number() OVER (PARTITION BY CAST(id AS BIGINT) ORDER BY fetched_at DESC) AS rn
+    FROM bills) WHERE rn = 1),
+first_bill AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(id AS BIGINT) AS doc_id,
+           row_number() OVER (PARTITION BY CAST(id AS BIGINT) ORDER BY fetched_at) AS rn
+    FROM bills WHERE type = 'bill') WHERE rn = 1),
+cur_prod AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(id AS BIGINT) AS doc_id,
+           row_number() OVER (PARTITION BY CAST(id AS BIGINT) ORDER BY fetched_at DESC) AS rn
+    FROM products) WHERE rn = 1),
+sold AS (SELECT * FROM cur_inv WHERE status NOT IN ('void', 'draft')),
+sold_lines AS (
+  SELECT doc_id, date, client, generate_subscripts(items, 1) - 1 AS line_no,
+         unnest(items) AS l FROM sold),
+bought_lines AS (
+  SELECT doc_id, date, provider, generate_subscripts(purchases.items, 1) - 1 AS line_no,
+         unnest(purchases.items) AS l
+  FROM cur_bill WHERE type = 'bill' AND status <> 'void'),
+plines AS (
+  SELECT doc_id, generate_subscripts(purchases.items, 1) - 1 AS line_no, date AS fecha,
+         total AS totalFact, provider.name AS proveedor, unnest(purchases.items) AS l
+  FROM first_bill),
+purchase_lines AS (
+  SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, CAST(l.id AS BIGINT) AS id, fecha,
+         l.name AS nombre, l.quantity AS cantidad, l.price AS precio, l.total AS total,
+         totalFact, proveedor FROM plines)
+"""
+
+
+def trunc_quotient_sql(amount: str, quantity: str) -> str:
+    """Reference SQL for ``trunc_quotient``: exact integer division of 1e-4 units."""
+    return (f"(CAST({amount} * 10000 AS HUGEINT) // "
+            f"NULLIF(CAST({quantity} * 10000 AS HUGEINT), 0))")

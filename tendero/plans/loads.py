@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero import schemas
-from tendero.plans.documents import purchase_line_table, sales_line_table
+from tendero.plans.documents import DOCUMENT_VIEWS_SQL, purchase_line_table, sales_line_table
 from tendero.session import work_dir
 from tendero.sources.stored import (
     export_csv,
@@ -57,3 +57,23 @@ def csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     export_csv(sales_line_table(spark, tables), out, schemas.SALES_EXPORT_COLUMNS)
     return import_csv(spark, out, schemas.export_schema(
         schemas.SALES_LINES, schemas.SALES_EXPORT_COLUMNS))
+
+
+# Reference SQL: the line tables as direct unnests of the earliest copies.
+SALES_LINES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+x AS (SELECT doc_id, generate_subscripts(items, 1) - 1 AS line_no, date, datetime,
+             client, totalPaid, paymentMethod, seller, unnest(items) AS l FROM first_inv)
+SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, doc_id AS id, date AS fecha,
+       datetime AS hora, l.name AS nombre, l.price AS precio, l.quantity AS cantidad,
+       l.total AS total, client.name AS cliente, totalPaid AS totalFact,
+       paymentMethod AS metodo,
+       CASE WHEN seller IS NULL THEN 'No se ha registrado un vendedor' ELSE seller.name END
+         AS vendedor
+FROM x
+"""
+
+PURCHASE_LINES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT * FROM purchase_lines
+"""

@@ -12,6 +12,8 @@ from tendero.functions.labels import month_of
 from tendero.functions.money import trunc_quotient
 from tendero.operators.flatten import line_elements
 from tendero.plans.documents import (
+    DOCUMENT_VIEWS_SQL,
+    trunc_quotient_sql,
     array_count,
     array_total,
     current_catalog,
@@ -127,3 +129,45 @@ def price_list_deviations(spark: SparkSession, tables: str,
         "doc_id", "line_no", F.col("pid").alias("product_id"), F.col("name").alias("nombre"),
         "price", "list_price", deviation.alias("deviation"),
     ).where(F.abs(F.col("deviation")) > tolerance)
+
+
+# Reference SQL (DuckDB) for the reports above.
+SALES_VS_PURCHASES_MONTHLY_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+s AS (SELECT strftime(date, '%Y-%m') AS month, sum(l.total) AS rt, sum(l.quantity) AS rq
+      FROM sold_lines GROUP BY 1),
+b AS (SELECT strftime(date, '%Y-%m') AS month, sum(l.total) AS bt, sum(l.quantity) AS bq
+      FROM bought_lines GROUP BY 1)
+SELECT coalesce(s.month, b.month) AS month,
+       CAST(coalesce(rt, 0) AS DECIMAL(18,4)) AS revenue,
+       CAST(coalesce(rq, 0) AS DECIMAL(18,4)) AS units_sold,
+       CAST(coalesce(bt, 0) AS DECIMAL(18,4)) AS spend,
+       CAST(coalesce(bq, 0) AS DECIMAL(18,4)) AS units_bought,
+       CAST(coalesce(rt, 0) - coalesce(bt, 0) AS DECIMAL(18,4)) AS net
+FROM s FULL OUTER JOIN b ON s.month = b.month
+"""
+
+GROSS_MARGIN_BY_PRODUCT_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+s AS (SELECT l.name AS nombre, coalesce(sum(l.quantity), 0) AS u, coalesce(sum(l.total), 0) AS r
+      FROM sold_lines WHERE l.name IS NOT NULL GROUP BY 1),
+b AS (SELECT l.name AS nombre, coalesce(sum(l.quantity), 0) AS q, coalesce(sum(l.total), 0) AS t
+      FROM bought_lines WHERE l.name IS NOT NULL GROUP BY 1),
+j AS (SELECT s.nombre, u, r, CAST({trunc_quotient_sql("t", "q")} AS BIGINT) AS avg_cost
+      FROM s JOIN b ON s.nombre = b.nombre)
+SELECT nombre, CAST(u AS DECIMAL(18,4)) AS units_sold, CAST(r AS DECIMAL(18,4)) AS revenue,
+       avg_cost, CAST(u * avg_cost AS DECIMAL(18,4)) AS cost_of_sales,
+       CAST(r - u * avg_cost AS DECIMAL(18,4)) AS margin,
+       CAST(r - u * avg_cost AS DOUBLE) / NULLIF(CAST(r AS DOUBLE), 0) AS margin_pct
+FROM j
+"""
+
+SALES_BY_FAMILY_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+fam AS (SELECT name, arg_min(customFields[2].value, doc_id) AS familia FROM cur_prod
+        GROUP BY name)
+SELECT strftime(s.date, '%Y-%m') AS month, f.familia, count(*) AS lines,
+       CAST(sum(s.l.quantity) AS DECIMAL(18,4)) AS units,
+       CAST(sum(s.l.total) AS DECIMAL(18,4)) AS revenue
+FROM sold_lines s LEFT JOIN fam f ON f.name = s.l.name GROUP BY ALL
+"""

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tendero.functions.labels import month_of
 from tendero.functions.money import quotient, trunc_quotient
-from tendero.plans.documents import array_count, array_total, current_bills
+from tendero.plans.documents import (
+    DOCUMENT_VIEWS_SQL,
+    array_count,
+    array_total,
+    current_bills,
+    trunc_quotient_sql,
+)
 from tendero.plans.margins import bought_line_rows
 from tendero.plans.sales import sold_line_rows
 from tendero.schemas import MONEY
@@ -182,3 +188,74 @@ def perpetual_average_cost(spark: SparkSession, tables: str) -> DataFrame:
     with_purchase = daily.groupBy("nombre").agg(F.max("bq").alias("mq")).where("mq > 0")
     events = daily.join(with_purchase.select("nombre"), "nombre", "left_semi")
     return events.groupBy("nombre").applyInPandas(_replay_function(), _REPLAY_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the reports above.
+PAYABLES_BY_SUPPLIER_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+o AS (SELECT * FROM cur_bill WHERE type = 'bill' AND status = 'open' AND provider IS NOT NULL)
+SELECT provider.id AS provider_id, arg_max(provider.name, (date, doc_id), 1)[1] AS proveedor,
+       count(*) AS open_bills, CAST(sum(total) AS DECIMAL(18,4)) AS amount,
+       CAST(sum(CASE WHEN dueDate < DATE '2024-06-01' THEN total ELSE 0 END)
+            AS DECIMAL(18,4)) AS overdue,
+       min(dueDate) AS oldest_due
+FROM o GROUP BY provider.id
+"""
+
+SUPPLIER_MONTHLY_SPEND_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT strftime(date, '%Y-%m') AS month, provider.name AS proveedor, count(*) AS bills,
+       CAST(sum(total) AS DECIMAL(18,4)) AS spend,
+       CAST(sum(coalesce(list_sum([coalesce(x.total, 0) for x in purchases.items]), 0))
+            AS DECIMAL(18,4)) AS item_spend,
+       CAST(sum(coalesce(list_sum([coalesce(x.total, 0) for x in purchases.categories]), 0))
+            AS DECIMAL(18,4)) AS expense_spend
+FROM cur_bill WHERE type = 'bill' AND status <> 'void' GROUP BY ALL
+"""
+
+_COSTED_SQL = """
+costed AS (SELECT doc_id, line_no, date, provider, l.name AS name, l.quantity AS q,
+                  l.total AS t FROM bought_lines
+           WHERE l.name IS NOT NULL AND l.quantity > 0 AND l.total IS NOT NULL)
+"""
+
+PURCHASE_PRICE_CHANGES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_COSTED_SQL},
+d AS (SELECT name AS nombre, date AS fecha,
+             CAST({trunc_quotient_sql("sum(t)", "sum(q)")} AS BIGINT) AS unit_cost
+      FROM costed GROUP BY ALL),
+p AS (SELECT *, lag(fecha) OVER (PARTITION BY nombre ORDER BY fecha) AS prev_fecha,
+             lag(unit_cost) OVER (PARTITION BY nombre ORDER BY fecha) AS prev_unit_cost FROM d)
+SELECT nombre, fecha, unit_cost, prev_fecha, prev_unit_cost,
+       CAST(unit_cost - prev_unit_cost AS DOUBLE) / NULLIF(prev_unit_cost, 0) AS change_pct
+FROM p WHERE prev_fecha IS NOT NULL AND unit_cost <> prev_unit_cost
+"""
+
+CHEAPEST_SUPPLIER_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_COSTED_SQL},
+s AS (SELECT name AS nombre, provider.name AS proveedor,
+             CAST({trunc_quotient_sql("sum(t)", "sum(q)")} AS BIGINT) AS unit_cost
+      FROM costed WHERE date BETWEEN DATE '2023-12-04' AND DATE '2024-05-31'
+        AND provider.name IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY nombre ORDER BY unit_cost, proveedor) AS rk,
+             count(*) OVER (PARTITION BY nombre) AS suppliers,
+             max(unit_cost) OVER (PARTITION BY nombre) - min(unit_cost) OVER (PARTITION BY nombre)
+               AS spread FROM s)
+SELECT nombre, proveedor, unit_cost, suppliers, spread FROM r WHERE rk = 1
+"""
+
+BILL_SOURCE_FILTER_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT doc_id AS id, date, status, total, provider.name AS proveedor,
+       CAST(len(purchases.items) AS INTEGER) AS items
+FROM cur_bill WHERE type = 'bill' AND date >= DATE '2024-01-01'
+"""
+
+BILLS_WITHOUT_ITEMS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT doc_id AS id, date, provider.name AS proveedor, total,
+       CAST(coalesce(len(purchases.categories), 0) AS INTEGER) AS categories,
+       CAST(coalesce(list_sum([coalesce(x.total, 0) for x in purchases.categories]), 0)
+            AS DECIMAL(18,4)) AS category_total
+FROM cur_bill WHERE type = 'bill' AND (purchases IS NULL OR purchases.items IS NULL)
+"""

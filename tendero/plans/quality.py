@@ -18,6 +18,7 @@ from tendero.functions.labels import seller_or_default
 from tendero.operators.flatten import line_elements
 from tendero.operators.ordering import running_max_before
 from tendero.plans.documents import (
+    DOCUMENT_VIEWS_SQL,
     array_total,
     bill_rows,
     current_bills,
@@ -247,3 +248,113 @@ def clean_invoices(spark: SparkSession, tables: str) -> DataFrame:
         seller_or_default("seller").alias("vendedor"),
         F.col("totalPaid").alias("totalFact"), F.col("paymentMethod").alias("metodo"),
         "status", lines.alias("lines"), F.size("items").cast("int").alias("line_count"))
+
+
+# Reference SQL (DuckDB) for the checks above.
+INVOICE_TOTAL_MISMATCHES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+c AS (SELECT doc_id AS id, status, total,
+             coalesce(list_sum([coalesce(x.total, 0) for x in items]), 0) AS lt,
+             coalesce(len([x for x in items if x.total IS NULL]), 0) AS null_totals
+      FROM cur_inv)
+SELECT id, status, total, CAST(lt AS DECIMAL(18,4)) AS lines_total,
+       CAST(total - lt AS DECIMAL(18,4)) AS difference, CAST(null_totals AS INTEGER) AS null_totals
+FROM c WHERE total <> lt
+"""
+
+BILL_TOTAL_MISMATCHES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+c AS (SELECT doc_id AS id, type, total,
+             coalesce(list_sum([coalesce(x.total, 0) for x in purchases.items]), 0)
+             + coalesce(list_sum([coalesce(x.total, 0) for x in purchases.categories]), 0) AS c
+      FROM cur_bill)
+SELECT id, type, total, CAST(c AS DECIMAL(18,4)) AS computed,
+       CAST(total - c AS DECIMAL(18,4)) AS difference
+FROM c WHERE total <> c
+"""
+
+DOCUMENT_LINE_COUNTS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT 'invoices' AS resource, doc_id AS id, CAST(len(items) AS INTEGER) AS lines,
+       CAST(NULL AS INTEGER) AS categories FROM cur_inv
+UNION ALL
+SELECT 'bills', doc_id, CAST(len(purchases.items) AS INTEGER),
+       CAST(len(purchases.categories) AS INTEGER) FROM cur_bill
+"""
+
+SUSPICIOUS_LINES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+l AS (SELECT 'sale' AS side, doc_id, generate_subscripts(items, 1) - 1 AS line_no,
+             unnest(items) AS l FROM cur_inv
+      UNION ALL
+      SELECT 'purchase', doc_id, generate_subscripts(purchases.items, 1) - 1,
+             unnest(purchases.items) FROM cur_bill),
+r AS (SELECT side, doc_id, CAST(line_no AS INTEGER) AS line_no, l.name AS nombre,
+        CASE WHEN l.name IS NULL THEN 'no_name'
+             WHEN l.quantity IS NULL OR l.quantity <= 0 THEN 'quantity'
+             WHEN l.price IS NULL THEN 'price'
+             WHEN l.total IS NULL THEN 'total_missing'
+             WHEN abs(l.total - l.price * l.quantity * (1 - coalesce(l.discount, 0) / 100)) > 1
+               THEN 'total_mismatch' END AS reason
+      FROM l)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+LATE_DOCUMENTS_SQL = """
+WITH d AS (
+  SELECT 'invoices' AS resource, CAST(id AS BIGINT) AS id, min(fetched_at) AS f,
+         arg_min(date, fetched_at) AS date FROM invoices GROUP BY 2
+  UNION ALL
+  SELECT 'bills', CAST(id AS BIGINT), min(fetched_at), arg_min(date, fetched_at)
+  FROM bills GROUP BY 2)
+SELECT resource, id, date, f AS first_fetched_at,
+       CAST(date_diff('day', date, CAST(f AS DATE)) AS INTEGER) AS lag_days
+FROM d WHERE date_diff('day', date, CAST(f AS DATE)) > 7
+"""
+
+BACK_DATED_BILLS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+p AS (SELECT doc_id AS id, date,
+             max(date) OVER (ORDER BY doc_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS prior_max_date FROM cur_bill)
+SELECT id, date, prior_max_date,
+       CAST(date_diff('day', date, prior_max_date) AS INTEGER) AS days_back
+FROM p WHERE date < prior_max_date
+"""
+
+UNKNOWN_PRODUCTS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+l AS (SELECT 'sale' AS side, l.name AS nombre, doc_id, date FROM sold_lines
+      UNION ALL
+      SELECT 'purchase', l.name, doc_id, date FROM bought_lines),
+u AS (SELECT * FROM l WHERE nombre IS NOT NULL
+        AND nombre NOT IN (SELECT name FROM cur_prod WHERE name IS NOT NULL))
+SELECT side, nombre, count(*) AS lines, count(DISTINCT doc_id) AS documents,
+       min(date) AS first_date, max(date) AS last_date FROM u GROUP BY ALL
+"""
+
+CLEAN_INVOICES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT doc_id AS id, date AS fecha, datetime AS hora, client.name AS cliente,
+       CASE WHEN seller IS NULL THEN 'No se ha registrado un vendedor' ELSE seller.name END
+         AS vendedor,
+       totalPaid AS totalFact, paymentMethod AS metodo, status,
+       [{{'name': x.name, 'price': x.price, 'quantity': x.quantity, 'total': x.total}}
+        for x in items] AS lines,
+       CAST(len(items) AS INTEGER) AS line_count
+FROM first_inv
+"""
+
+BOUNDARY_DOCUMENTS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+d AS (SELECT 'invoices' AS resource, doc_id, date FROM cur_inv
+      UNION ALL SELECT 'bills', doc_id, date FROM cur_bill),
+b AS (SELECT resource, min(doc_id) AS a, max(doc_id) AS z,
+             arg_min(doc_id, (date, doc_id)) AS fd, arg_max(doc_id, (date, doc_id)) AS ld
+      FROM d GROUP BY resource),
+w AS (SELECT resource, 'first_by_id' AS which, a AS id FROM b
+      UNION ALL SELECT resource, 'last_by_id', z FROM b
+      UNION ALL SELECT resource, 'first_by_date', fd FROM b
+      UNION ALL SELECT resource, 'last_by_date', ld FROM b)
+SELECT w.resource, w.which, w.id, d.date FROM w JOIN d ON d.resource = w.resource AND d.doc_id = w.id
+"""

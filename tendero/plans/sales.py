@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.labels import DEFAULT_SELLER, month_of, seller_or_default
 from tendero.operators.flatten import line_elements
-from tendero.plans.documents import array_count, array_total, sold_invoices
+from tendero.plans.documents import DOCUMENT_VIEWS_SQL, array_count, array_total, sold_invoices
 from tendero.schemas import MONEY
 
 REPORT_DATE = dt.date(2024, 6, 1)
@@ -185,3 +185,84 @@ def approx_top_products(spark: SparkSession, tables: str, top: int = 20) -> Data
     top_rows = counts.orderBy(F.col("n").desc(), F.col("nombre").asc()).limit(top)
     return top_rows.select(F.row_number().over(w).cast("int").alias("rank"), "nombre",
                            F.col("n").cast("double").alias("lines_est"))
+
+
+# Reference SQL (DuckDB) for the reports above.
+DAILY_SALES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+per AS (SELECT date, coalesce(len(items), 0) AS n,
+               coalesce(list_sum([coalesce(x.quantity, 0) for x in items]), 0) AS q,
+               coalesce(list_sum([coalesce(x.total, 0) for x in items]), 0) AS t FROM sold)
+SELECT date, count(*) AS invoices, CAST(sum(n) AS BIGINT) AS lines,
+       CAST(sum(q) AS DECIMAL(18,4)) AS units, CAST(sum(t) AS DECIMAL(18,4)) AS revenue
+FROM per GROUP BY date
+"""
+
+SALES_BY_PRODUCT_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT l.name AS nombre, CAST(coalesce(sum(l.quantity), 0) AS DECIMAL(18,4)) AS units,
+       CAST(coalesce(sum(l.total), 0) AS DECIMAL(18,4)) AS revenue, count(*) AS lines,
+       count(DISTINCT doc_id) AS invoices, min(date) AS first_date, max(date) AS last_date
+FROM sold_lines WHERE l.name IS NOT NULL GROUP BY l.name
+"""
+
+SALES_BY_SELLER_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT strftime(date, '%Y-%m') AS month,
+       CASE WHEN seller IS NULL THEN 'No se ha registrado un vendedor' ELSE seller.name END
+         AS vendedor,
+       count(*) AS invoices, CAST(sum(total) AS DECIMAL(18,4)) AS revenue,
+       CAST(sum(totalPaid) AS DECIMAL(18,4)) AS paid
+FROM sold GROUP BY ALL
+"""
+
+SALES_BY_PAYMENT_METHOD_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+g AS (SELECT strftime(date, '%Y-%m') AS month, paymentMethod AS metodo, count(*) AS invoices,
+             sum(total) AS billed, sum(totalPaid) AS paid FROM sold GROUP BY ALL)
+SELECT month, metodo, invoices, CAST(billed AS DECIMAL(18,4)) AS billed,
+       CAST(paid AS DECIMAL(18,4)) AS paid,
+       CAST(paid AS DOUBLE) / NULLIF(CAST(sum(paid) OVER (PARTITION BY month) AS DOUBLE), 0)
+         AS share
+FROM g
+"""
+
+MONTHLY_TOP_PRODUCTS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+g AS (SELECT strftime(date, '%Y-%m') AS month, l.name AS nombre,
+             coalesce(sum(l.total), 0) AS revenue, coalesce(sum(l.quantity), 0) AS units
+      FROM sold_lines WHERE l.name IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY month
+                                   ORDER BY revenue DESC, units DESC, nombre) AS rank FROM g)
+SELECT month, CAST(rank AS INTEGER) AS rank, nombre, CAST(revenue AS DECIMAL(18,4)) AS revenue,
+       CAST(units AS DECIMAL(18,4)) AS units FROM r WHERE rank <= 10
+"""
+
+CUSTOMER_SUMMARY_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+c AS (SELECT * FROM sold WHERE client IS NOT NULL)
+SELECT client.id AS client_id, count(*) AS invoices, CAST(sum(total) AS DECIMAL(18,4)) AS spend,
+       min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT client.name) AS names,
+       arg_max(client.name, (date, datetime, doc_id), 1)[1] AS name
+FROM c GROUP BY client.id
+"""
+
+RECEIVABLES_BY_CLIENT_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+o AS (SELECT client.id AS client_id, dueDate, total - coalesce(totalPaid, 0) AS balance
+      FROM sold WHERE status = 'open' AND client IS NOT NULL)
+SELECT client_id, count(*) AS open_invoices, CAST(sum(balance) AS DECIMAL(18,4)) AS balance,
+       CAST(sum(CASE WHEN dueDate < DATE '2024-06-01' THEN balance ELSE 0 END)
+            AS DECIMAL(18,4)) AS overdue,
+       min(dueDate) AS oldest_due
+FROM o GROUP BY client_id
+"""
+
+SALES_HOUR_PROFILE_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT CAST(isodow(datetime) AS INTEGER) AS weekday, CAST(hour(datetime) AS INTEGER) AS hour,
+       count(*) AS invoices, CAST(sum(total) AS DECIMAL(18,4)) AS revenue,
+       CAST(sum(total) AS DOUBLE) / count(*) AS avg_ticket
+FROM sold WHERE datetime IS NOT NULL GROUP BY ALL
+"""
