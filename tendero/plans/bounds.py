@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tendero.operators.copies import latest_copy
 from tendero.operators.ordering import value_positions
-from tendero.plans.documents import purchase_line_table, sales_line_table
+from tendero.plans.documents import DOCUMENT_VIEWS_SQL, purchase_line_table, sales_line_table
 from tendero.sources import landed
 
 RUN_DATE = dt.date(2024, 6, 1)
@@ -90,3 +90,40 @@ def ordered_page(spark: SparkSession, tables: str, offset: int = 120,
     page = pos.where((F.col("pos") >= offset) & (F.col("pos") < offset + limit))
     return page.join(current, "id", "inner").select(
         F.col("pos").cast("bigint"), "id", "date", "status")
+
+
+# Reference SQL (DuckDB) for the bounds above.
+LOOKBACK_BOUND_SQL = """
+SELECT DATE '2024-06-01' AS as_of, DATE '2024-05-29' AS window_start,
+       '2024-05-29' AS window_text, max(CAST(id AS BIGINT)) AS end_id
+FROM invoices WHERE date >= DATE '2024-05-29'
+"""
+
+FIRST_ID_SINCE_SQL = """
+SELECT DATE '2024-01-01' AS start, min(CAST(id AS BIGINT)) AS first_id
+FROM invoices WHERE date >= DATE '2024-01-01'
+"""
+
+INCREMENT_SLICE_SQL = """
+WITH i AS (SELECT CAST(id AS BIGINT) AS id, date, status, fetched_at FROM invoices),
+b AS (SELECT max(id) FILTER (WHERE date < DATE '2024-05-01') AS mark,
+             max(id) FILTER (WHERE date >= DATE '2024-05-28') AS end_id FROM i)
+SELECT i.id, arg_max(i.date, i.fetched_at) AS date, arg_max(i.status, i.fetched_at) AS status,
+       CAST(count(*) AS INTEGER) AS copies
+FROM i, b WHERE i.id > b.mark AND i.id <= b.end_id GROUP BY i.id
+"""
+
+ORDERED_PAGE_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+p AS (SELECT row_number() OVER (ORDER BY doc_id) - 1 AS pos, doc_id AS id, date, status
+      FROM cur_inv)
+SELECT CAST(pos AS BIGINT) AS pos, id, date, status FROM p WHERE pos >= 120 AND pos < 150
+"""
+
+RESUME_MARK_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT 'sales_lines' AS table_name,
+       max(doc_id) FILTER (WHERE len(items) > 0) AS mark FROM first_inv
+UNION ALL
+SELECT 'purchase_lines', max(doc_id) FROM purchase_lines
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.labels import month_of
 from tendero.operators.ordering import value_positions
-from tendero.plans.documents import array_count, sold_invoices
+from tendero.plans.documents import DOCUMENT_VIEWS_SQL, array_count, sold_invoices
 from tendero.schemas import MONEY
 
 REPORT_DATE = dt.date(2024, 6, 1)
@@ -102,3 +102,37 @@ def customer_segments(spark: SparkSession, tables: str, k: int = 5, seed: int =
     model = pipeline.fit(logged)
     return model.transform(logged).select(
         "client_id", F.col("segment").cast("int"), *cols)
+
+
+# Reference SQL (DuckDB) for the reports above; ranks with a plain window.
+_CLIENT_SQL = "c AS (SELECT *, client.id AS client_id FROM sold WHERE client.id IS NOT NULL)"
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_CLIENT_SQL},
+a AS (SELECT DISTINCT client_id, date_trunc('month', date) AS m FROM c),
+f AS (SELECT client_id, min(m) AS cm FROM a GROUP BY 1),
+g AS (SELECT f.cm, CAST(date_diff('month', f.cm, a.m) AS INTEGER) AS "offset",
+             count(*) AS clients FROM a JOIN f USING (client_id) GROUP BY ALL)
+SELECT strftime(cm, '%Y-%m') AS cohort, "offset", clients,
+       max(CASE WHEN "offset" = 0 THEN clients END) OVER (PARTITION BY cm) AS cohort_size,
+       clients / max(CASE WHEN "offset" = 0 THEN clients END) OVER (PARTITION BY cm) AS retention
+FROM g
+"""
+
+RFM_SCORES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}, {_CLIENT_SQL},
+k AS (SELECT client_id, CAST(date_diff('day', max(date), DATE '2024-06-01') AS INTEGER) AS recency,
+             count(*) AS frequency, CAST(sum(total) AS DECIMAL(18,4)) AS monetary
+      FROM c GROUP BY 1),
+r AS (SELECT *, count(*) OVER () AS n,
+             rank() OVER (ORDER BY recency DESC) AS rr,
+             rank() OVER (ORDER BY frequency) AS fr,
+             rank() OVER (ORDER BY monetary) AS mr FROM k)
+SELECT client_id, recency, frequency, monetary,
+       CAST(1 + floor(5 * (rr - 1) / n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (fr - 1) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (mr - 1) / n) AS INTEGER) AS m_score,
+       CAST((1 + floor(5 * (rr - 1) / n)) * 100 + (1 + floor(5 * (fr - 1) / n)) * 10
+            + (1 + floor(5 * (mr - 1) / n)) AS INTEGER) AS rfm
+FROM r
+"""

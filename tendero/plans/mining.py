@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tendero.functions.catalog import custom_field_by_id
 from tendero.functions.money import quotient
 from tendero.operators.ordering import group_median, value_positions
-from tendero.plans.documents import bill_rows, current_catalog, invoice_rows, sold_invoices
+from tendero.plans.documents import (
+    DOCUMENT_VIEWS_SQL,
+    bill_rows,
+    current_catalog,
+    invoice_rows,
+    sold_invoices,
+)
 from tendero.plans.purchasing import _costed_lines
 from tendero.plans.quality import normal_name
 from tendero.plans.sales import sold_line_rows
@@ -210,3 +216,19 @@ def product_family_classifier(spark: SparkSession, tables: str, holdout_every: i
                                                 .drop("familia").withColumnRenamed(
                                                     "familia_in", "familia")))
     return scored.select("split", "nombre", "familia", "familia_pred")
+
+
+# Reference SQL (DuckDB): the median / MAD rule with DuckDB's exact median.
+PRICE_ANOMALIES_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+u AS (SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, l.name AS nombre,
+             CAST(l.total AS DOUBLE) / CAST(l.quantity AS DOUBLE) AS unit
+      FROM bought_lines WHERE l.name IS NOT NULL AND l.quantity > 0 AND l.total IS NOT NULL),
+m AS (SELECT nombre, median(unit) AS med FROM u GROUP BY 1 HAVING count(*) >= 5),
+d AS (SELECT u.*, m.med, abs(u.unit - m.med) AS dev FROM u JOIN m USING (nombre)),
+a AS (SELECT nombre, median(dev) AS mad FROM d GROUP BY 1)
+SELECT doc_id, line_no, nombre, unit AS unit_cost, med AS median, mad,
+       CASE WHEN mad > 0 THEN dev / mad END AS score
+FROM d JOIN a USING (nombre)
+WHERE (mad > 0 AND dev > 5 * mad) OR (mad = 0 AND dev > 0.5 * med)
+"""
