@@ -96,7 +96,8 @@ def purchase_lines_increment(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # Winning version: latest fetch, then a page copy over a table row, then the larger page.
-_VERSION_ORDER = (F.col("fetched_at").desc(), F.col("src").desc(), F.col("page_id").desc())
+def _version_order() -> tuple:
+    return F.col("fetched_at").desc(), F.col("src").desc(), F.col("page_id").desc()
 
 
 def _invoice_candidates(spark: SparkSession, tables: str, pages: DataFrame) -> DataFrame:
@@ -134,13 +135,13 @@ def _purchase_upsert_lines(docs: DataFrame) -> DataFrame:
 
 
 def merge_invoices(spark: SparkSession, candidates: DataFrame, out: str) -> DataFrame:
-    merge_by_document(spark, f"{out}/lines", f"{out}/versions", candidates, _VERSION_ORDER,
+    merge_by_document(spark, f"{out}/lines", f"{out}/versions", candidates, _version_order(),
                       _sales_upsert_lines, SALES_UPSERT)
     return read_line_table(spark, f"{out}/lines", SALES_UPSERT)
 
 
 def merge_bills(spark: SparkSession, candidates: DataFrame, out: str) -> DataFrame:
-    merge_by_document(spark, f"{out}/lines", f"{out}/versions", candidates, _VERSION_ORDER,
+    merge_by_document(spark, f"{out}/lines", f"{out}/versions", candidates, _version_order(),
                       _purchase_upsert_lines, PURCHASE_UPSERT)
     return read_line_table(spark, f"{out}/lines", PURCHASE_UPSERT)
 
