@@ -27,31 +27,33 @@ from tendero.sources import landed
 def basket_pairs(spark: SparkSession, tables: str, min_together: int = 5) -> DataFrame:
     """Pairs of names bought together on at least ``min_together`` invoices.
 
-    Frequent pairs come from Spark's parallel FP-growth, which grows itemsets
-    from conditional trees instead of listing every pair on every invoice.
+    Apriori's pair level: a pair can reach the threshold only if both names
+    do, so baskets keep only such names.  Identical baskets are then counted
+    once with a weight, pairs are expanded per distinct basket, and the pair
+    counts are combined map-side, so a hot pair never meets in one task as
+    raw rows.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     baskets = sold_invoices(spark, tables).select(
-        "doc_id", F.array_distinct(F.filter(F.col("items.name"), lambda n: n.isNotNull()))
-        .alias("items")).where(F.size("items") > 0).checkpoint(eager=True)
+        F.array_distinct(F.filter(F.col("items.name"), lambda n: n.isNotNull())).alias("b")
+    ).where(F.size("b") > 0).checkpoint(eager=True)
     n = baskets.count()
-    if n == 0:
-        return spark.createDataFrame(
-            [], "name_a string, name_b string, together bigint, support double, "
-                "confidence_ab double, confidence_ba double, lift double")
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * n); just under
-    # min_together / n makes that bound exactly min_together.
-    fp = FPGrowth(itemsCol="items", minSupport=(min_together - 0.5) / n, minConfidence=1.0)
-    freq = fp.fit(baskets).freqItemsets
-    singles = freq.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("name"), F.col("freq").alias("c"))
-    pairs = freq.where(F.size("items") == 2).select(
-        F.array_min("items").alias("name_a"), F.array_max("items").alias("name_b"),
-        F.col("freq").alias("together"))
-    a = singles.select(F.col("name").alias("name_a"), F.col("c").alias("ca"))
-    b = singles.select(F.col("name").alias("name_b"), F.col("c").alias("cb"))
-    j = pairs.join(a, "name_a").join(b, "name_b")
+    per_name = baskets.select(F.explode("b").alias("name")).groupBy("name").agg(
+        F.count("*").alias("c"))
+    frequent = per_name.where(F.col("c") >= min_together)
+    # Names below the threshold leave the baskets before any pair is formed.
+    kept = baskets.withColumn("_bid", F.monotonically_increasing_id()).select(
+        "_bid", F.explode("b").alias("name")).join(frequent.select("name"), "name", "left_semi")
+    shapes = kept.groupBy("_bid").agg(F.array_sort(F.collect_list("name")).alias("b")).where(
+        F.size("b") >= 2).groupBy("b").agg(F.count("*").alias("w"))
+    pairs = shapes.select("w", F.explode(F.flatten(F.transform(
+        "b", lambda x, i: F.transform(F.slice("b", i + 2, F.size("b")),
+                                      lambda y: F.struct(x.alias("a"), y.alias("z")))))
+    ).alias("p"))
+    together = pairs.groupBy(F.col("p.a").alias("name_a"), F.col("p.z").alias("name_b")).agg(
+        F.sum("w").alias("together")).where(F.col("together") >= min_together)
+    a = frequent.select(F.col("name").alias("name_a"), F.col("c").alias("ca"))
+    b = frequent.select(F.col("name").alias("name_b"), F.col("c").alias("cb"))
+    j = together.join(a, "name_a").join(b, "name_b")
     support = F.col("together") / F.lit(n)
     return j.select(
         "name_a", "name_b", F.col("together").cast("bigint"), support.alias("support"),
@@ -232,3 +234,18 @@ SELECT doc_id, line_no, nombre, unit AS unit_cost, med AS median, mad,
 FROM d JOIN a USING (nombre)
 WHERE (mad > 0 AND dev > 5 * mad) OR (mad = 0 AND dev > 0.5 * med)
 """
+
+
+BASKET_PAIRS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+b AS (SELECT DISTINCT doc_id, l.name AS name FROM sold_lines WHERE l.name IS NOT NULL),
+n AS (SELECT count(DISTINCT doc_id) AS n FROM b),
+c AS (SELECT name, count(*) AS c FROM b GROUP BY 1),
+p AS (SELECT x.name AS name_a, y.name AS name_b, count(*) AS together
+      FROM b x JOIN b y ON x.doc_id = y.doc_id AND x.name < y.name GROUP BY 1, 2
+      HAVING count(*) >= 5)
+SELECT name_a, name_b, together, together / n AS support, together / ca.c AS confidence_ab,
+       together / cb.c AS confidence_ba,
+       (together / n) / ((ca.c / n) * (cb.c / n)) AS lift
+FROM p, n, c ca, c cb WHERE ca.name = p.name_a AND cb.name = p.name_b
+"""
