@@ -37,7 +37,8 @@ def _element_id_text(e: Column) -> Column:
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add ``docs`` (array of VARIANT, null unless usable), ``reason`` and ``usable``."""
+    """Add ``docs`` (array of VARIANT, null unless usable), ``reason``, ``usable`` and
+    ``metadata_total``; the raw ``body`` is dropped."""
     v = F.try_parse_json("body")
     parsed = pages.withColumn("_v", v).withColumn("_arr", _documents_array(F.col("_v")))
     ids_ok = F.forall("_arr", lambda e: F.coalesce(
@@ -50,10 +51,13 @@ def classify_pages(pages: DataFrame) -> DataFrame:
         .when(F.col("_arr").isNull(), "not_documents")
         .when(~ids_ok, "no_ids")
     )
+    # The raw body and parsed value are dropped: checkpoints of classified pages
+    # then hold each document once, as the typed-on-demand ``docs`` array.
     return (parsed.withColumn("reason", reason)
             .withColumn("usable", F.col("reason").isNull())
             .withColumn("docs", F.when(F.col("usable"), F.col("_arr")))
-            .withColumn("metadata_total", _metadata_total(F.col("_v"))))
+            .withColumn("metadata_total", _metadata_total(F.col("_v")))
+            .drop("body", "_v", "_arr"))
 
 
 def _metadata_total(v: Column) -> Column:
