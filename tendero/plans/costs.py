@@ -183,3 +183,8 @@ JOIN sums s ON s.nombre = c.name
 JOIN last_price lp ON lp.nombre = s.nombre
 LEFT JOIN (SELECT * FROM sup WHERE rk = 1) p ON p.nombre = s.nombre
 """
+
+PRODUCT_PURCHASE_HISTORY_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL}
+SELECT * FROM purchase_lines WHERE nombre = '{DEFAULT_PRODUCT}'
+"""

@@ -171,3 +171,17 @@ SELECT strftime(s.date, '%Y-%m') AS month, f.familia, count(*) AS lines,
        CAST(sum(s.l.total) AS DECIMAL(18,4)) AS revenue
 FROM sold_lines s LEFT JOIN fam f ON f.name = s.l.name GROUP BY ALL
 """
+
+PRICE_LIST_DEVIATIONS_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+lp AS (SELECT doc_id AS pid, [p.price for p in price if p.idPriceList = '1'][1] AS list_price
+       FROM cur_prod),
+x AS (SELECT s.doc_id, CAST(s.line_no AS INTEGER) AS line_no, CAST(l.id AS BIGINT) AS product_id,
+             l.name AS nombre, l.price AS price, lp.list_price,
+             CAST(l.price - lp.list_price AS DOUBLE)
+               / NULLIF(CAST(lp.list_price AS DOUBLE), 0) AS deviation
+      FROM sold_lines s JOIN lp ON lp.pid = CAST(s.l.id AS BIGINT)
+      WHERE s.date BETWEEN DATE '2024-05-01' AND DATE '2024-05-31'
+        AND s.l.id IS NOT NULL AND s.l.price IS NOT NULL AND lp.list_price IS NOT NULL)
+SELECT * FROM x WHERE abs(deviation) > 0.10
+"""

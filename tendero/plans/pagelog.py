@@ -68,3 +68,14 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out: str) -> DataFrame:
 def page_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Parse the page log into landed documents per resource, with a quarantine."""
     return ingest_pages(spark, landed.read_pages(spark, tables), work_dir(spark, "page_ingest"))
+
+
+# Reference SQL (DuckDB) over a view named api_pages.
+SOURCE_TOTAL_SQL = """
+WITH t AS (
+  SELECT page_id, resource, fetched_at,
+         json_extract_string(body, '$.metadata.total') AS total_text
+  FROM api_pages WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body))
+SELECT page_id, resource, fetched_at, TRY_CAST(total_text AS BIGINT) AS total
+FROM t WHERE regexp_full_match(total_text, '-?[0-9]+') AND TRY_CAST(total_text AS BIGINT) IS NOT NULL
+"""

@@ -358,3 +358,36 @@ w AS (SELECT resource, 'first_by_id' AS which, a AS id FROM b
       UNION ALL SELECT resource, 'last_by_date', ld FROM b)
 SELECT w.resource, w.which, w.id, d.date FROM w JOIN d ON d.resource = w.resource AND d.doc_id = w.id
 """
+
+DUPLICATE_DOCUMENTS_SQL = """
+WITH r AS (
+  SELECT 'invoices' AS resource, CAST(id AS BIGINT) AS id, count(*) AS n,
+         min(fetched_at) AS lo, max(fetched_at) AS hi FROM invoices GROUP BY ALL
+  UNION ALL
+  SELECT 'bills', CAST(id AS BIGINT), count(*), min(fetched_at), max(fetched_at)
+  FROM bills GROUP BY ALL
+  UNION ALL
+  SELECT 'products', CAST(id AS BIGINT), count(*), min(fetched_at), max(fetched_at)
+  FROM products GROUP BY ALL),
+v AS (
+  SELECT 'invoices' AS resource, CAST(id AS BIGINT) AS id, count(*) AS versions
+  FROM (SELECT DISTINCT * EXCLUDE (fetched_at) FROM invoices) GROUP BY ALL
+  UNION ALL
+  SELECT 'bills', CAST(id AS BIGINT), count(*)
+  FROM (SELECT DISTINCT * EXCLUDE (fetched_at) FROM bills) GROUP BY ALL
+  UNION ALL
+  SELECT 'products', CAST(id AS BIGINT), count(*)
+  FROM (SELECT DISTINCT * EXCLUDE (fetched_at) FROM products) GROUP BY ALL),
+d AS (
+  SELECT 'invoices' AS resource, CAST(id AS BIGINT) AS id, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM invoices) GROUP BY ALL
+  UNION ALL
+  SELECT 'bills', CAST(id AS BIGINT), count(*) FROM (SELECT DISTINCT * FROM bills) GROUP BY ALL
+  UNION ALL
+  SELECT 'products', CAST(id AS BIGINT), count(*)
+  FROM (SELECT DISTINCT * FROM products) GROUP BY ALL)
+SELECT r.resource, r.id, CAST(n AS INTEGER) AS rows, CAST(versions AS INTEGER) AS versions,
+       CAST(n - distinct_rows AS INTEGER) AS exact_repeats,
+       lo AS first_fetched_at, hi AS last_fetched_at
+FROM r JOIN v USING (resource, id) JOIN d USING (resource, id) WHERE n > 1
+"""
