@@ -79,3 +79,12 @@ WITH t AS (
 SELECT page_id, resource, fetched_at, TRY_CAST(total_text AS BIGINT) AS total
 FROM t WHERE regexp_full_match(total_text, '-?[0-9]+') AND TRY_CAST(total_text AS BIGINT) IS NOT NULL
 """
+
+PAGE_PLAN_SQL = f"""
+WITH p AS ({SOURCE_TOTAL_SQL}),
+q AS (SELECT p.page_id, p.resource, p.total, a.page_limit FROM p
+      JOIN api_pages a ON a.page_id = p.page_id
+      WHERE a.with_metadata AND p.total > 0 AND a.page_limit > 0)
+SELECT page_id, resource, CAST(unnest(generate_series(0, total - 1, page_limit)) AS BIGINT) AS start
+FROM q
+"""

@@ -391,3 +391,17 @@ SELECT r.resource, r.id, CAST(n AS INTEGER) AS rows, CAST(versions AS INTEGER) A
        lo AS first_fetched_at, hi AS last_fetched_at
 FROM r JOIN v USING (resource, id) JOIN d USING (resource, id) WHERE n > 1
 """
+
+NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT name AS spelling, true AS in_catalog FROM products
+  UNION ALL SELECT unnest(items).name, false FROM invoices
+  UNION ALL SELECT unnest(purchases.items).name, false FROM bills),
+d AS (SELECT spelling, bool_or(in_catalog) AS in_catalog FROM s
+      WHERE spelling IS NOT NULL GROUP BY 1),
+n AS (SELECT *, upper(trim(regexp_replace(nfc_normalize(spelling), '\\s+', ' ', 'g')))
+                AS norm_name FROM d)
+SELECT norm_name, CAST(count(*) AS INTEGER) AS variants, list_sort(list(spelling)) AS spellings,
+       bool_or(in_catalog) AS in_catalog
+FROM n GROUP BY 1 HAVING count(*) >= 2
+"""
