@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.catalog import custom_field_by_id
 from tendero.functions.money import quotient
+from tendero.operators.components import link_components
 from tendero.operators.ordering import group_median, value_positions
 from tendero.plans.documents import (
     DOCUMENT_VIEWS_SQL,
@@ -103,29 +104,15 @@ def name_links(spark: SparkSession, tables: str) -> DataFrame:
     return links.join(spellings, "spelling").select("pid", "norm").distinct()
 
 
-def product_name_groups(spark: SparkSession, tables: str, max_rounds: int = 100) -> DataFrame:
+def product_name_groups(spark: SparkSession, tables: str, max_rounds: int = 64) -> DataFrame:
     """Connected components of product ids linked through shared normal names.
 
-    Minimum-label propagation over the bipartite id/name graph: each round a
-    name takes the smallest label of its ids and each id the smallest label of
-    its names.  Labels are checkpointed every round, so lineage stays short
-    and a lost executor costs at most one round.
+    Ids and normal names form a bipartite graph; its components are found by
+    label propagation over the link table (``link_components``), so no group is
+    ever gathered into one task.
     """
     links = name_links(spark, tables).checkpoint(eager=True)
-    labels = links.select("pid").distinct().withColumn("label", F.col("pid")).checkpoint(
-        eager=True)
-    for _ in range(max_rounds):
-        name_label = links.join(labels, "pid").groupBy("norm").agg(F.min("label").alias("nl"))
-        proposed = links.join(name_label, "norm").groupBy("pid").agg(F.min("nl").alias("nl"))
-        updated = labels.join(proposed, "pid", "left").select(
-            "pid", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed")).checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError("name groups did not converge")
+    labels = link_components(links, "pid", "norm", max_rounds, distinct=False)
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_ids"))
     names = links.join(labels, "pid").select("label", "norm").distinct().groupBy("label").agg(
         F.count("*").alias("group_names"))

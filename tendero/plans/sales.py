@@ -163,11 +163,18 @@ def sales_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_daily_distinct_clients(spark: SparkSession, tables: str,
-                                  rsd: float = 0.01) -> DataFrame:
-    """Per invoice date: HyperLogLog estimate of distinct client ids, exact invoice count."""
+                                  lg_config_k: int = 14) -> DataFrame:
+    """Per invoice date: HyperLogLog estimate of distinct client ids, exact invoice count.
+
+    The DataSketches HLL sketch keeps a small day as a list of hashed ids, so
+    small counts are exact and a partial sketch per (task, date) stays tiny;
+    large days switch to 2^``lg_config_k`` registers (about 0.8 % relative
+    error at 14).  Sketches merge map-side, so no day's ids meet in one task.
+    """
     inv = sold_invoices(spark, tables).select("date", F.col("client.id").alias("client_id"))
     return inv.groupBy("date").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("clients_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_config_k))
+        .cast("double").alias("clients_est"),
         F.count("*").alias("invoices"),
     )
 
