@@ -69,8 +69,13 @@ def cost_report(catalog: DataFrame, purchase_lines: DataFrame) -> DataFrame:
     do names without a dated purchase line.  Items sharing a name share its
     statistics.
     """
+    return join_purchase_stats(catalog_report_columns(catalog), purchase_lines)
+
+
+def join_purchase_stats(items: DataFrame, purchase_lines: DataFrame) -> DataFrame:
+    """Report rows: items (nombre, cantidad_x, familia, fecha-inicial) joined by
+    exact name with the purchase statistics of names with a dated purchase."""
     stats = stats_of(purchase_lines).where(F.col("fecha_ult_compra").isNotNull())
-    items = catalog_report_columns(catalog)
     return items.join(stats, "nombre", "inner").select(
         "nombre", "cantidad_x", "familia", "fecha-inicial", "proveedor",
         "fecha_ult_compra", "promedio", "precio_ult_compra")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from tendero.functions.catalog import product_family, stock_on_hand, stock_start
 from tendero.operators.copies import earliest_page_copy, latest_copy
 from tendero.operators.flatten import purchase_line_rows, sales_line_rows
 from tendero.operators.incremental import append_absent, merge_by_document
-from tendero.plans.costs import cost_report
-from tendero.plans.documents import slim_bills, slim_invoices
+from tendero.plans.costs import cost_report, join_purchase_stats
+from tendero.plans.documents import purchase_line_table, slim_bills, slim_invoices
 from tendero.plans.loads import store_purchase_lines, store_sales_lines
 from tendero.session import work_dir
 from tendero.sources import landed
@@ -100,7 +101,8 @@ def _version_order() -> tuple:
     return F.col("fetched_at").desc(), F.col("src").desc(), F.col("page_id").desc()
 
 
-def _invoice_candidates(spark: SparkSession, tables: str, pages: DataFrame) -> DataFrame:
+def invoice_candidates(spark: SparkSession, tables: str, pages: DataFrame) -> DataFrame:
+    """Every invoice version: landed table rows (src 0) and usable page documents (src 1)."""
     table_rows = landed.with_doc_id(slim_invoices(landed.read_invoices(spark, tables))).select(
         "*", F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("page_id"))
     page_rows = slim_invoices(page_documents(classify_pages(pages), "invoices")).withColumn(
@@ -110,7 +112,8 @@ def _invoice_candidates(spark: SparkSession, tables: str, pages: DataFrame) -> D
     return table_rows.select(*cols).unionByName(page_rows.select(*cols))
 
 
-def _bill_candidates(spark: SparkSession, tables: str, pages: DataFrame) -> DataFrame:
+def bill_candidates(spark: SparkSession, tables: str, pages: DataFrame) -> DataFrame:
+    """Every bill version: landed table rows (src 0) and usable page documents (src 1)."""
     table_rows = landed.with_doc_id(slim_bills(landed.read_bills(spark, tables))).select(
         "*", F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("page_id"))
     page_rows = slim_bills(page_documents(classify_pages(pages), "bills")).withColumn(
@@ -148,13 +151,13 @@ def merge_bills(spark: SparkSession, candidates: DataFrame, out: str) -> DataFra
 
 def sales_lines_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Sales lines equal to the latest version of every invoice (table rows and pages)."""
-    cands = _invoice_candidates(spark, tables, landed.read_pages(spark, tables))
+    cands = invoice_candidates(spark, tables, landed.read_pages(spark, tables))
     return merge_invoices(spark, cands, work_dir(spark, "sales_lines_upsert"))
 
 
 def purchase_lines_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Purchase lines equal to the latest version of every bill (table rows and pages)."""
-    cands = _bill_candidates(spark, tables, landed.read_pages(spark, tables))
+    cands = bill_candidates(spark, tables, landed.read_pages(spark, tables))
     return merge_bills(spark, cands, work_dir(spark, "purchase_lines_upsert"))
 
 
@@ -184,12 +187,29 @@ def add_new_items(spark: SparkSession, pages: DataFrame, catalog_path: str) -> i
     return added
 
 
+def report_from_catalog(spark: SparkSession, catalog_path: str,
+                        purchase_lines: DataFrame) -> DataFrame:
+    """The cost report over a stored catalog snapshot (stock, family and start
+    date as stored) and the given purchase lines."""
+    items = spark.read.schema(CATALOG).parquet(catalog_path).select(
+        "nombre", F.col("stock").alias("cantidad_x"), "familia",
+        F.col("fecha_inicial").alias("fecha-inicial"))
+    return join_purchase_stats(items, purchase_lines)
+
+
 def catalog_increment(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored catalog snapshot plus the items new on the API item pages."""
+    """The stored catalog snapshot plus the items new on the API item pages.
+
+    The cost report is then recomputed from the updated catalog and stored
+    beside it, so new items with purchase history enter the report.
+    """
     out = work_dir(spark, "catalog_increment")
     snapshot = latest_copy(landed.read_products(spark, tables))
     _catalog_rows(snapshot, False).write.mode("overwrite").parquet(f"{out}/catalog")
-    add_new_items(spark, landed.read_pages(spark, tables), f"{out}/catalog")
+    added = add_new_items(spark, landed.read_pages(spark, tables), f"{out}/catalog")
+    log.info("catalog increment added %d items", added)
+    report = report_from_catalog(spark, f"{out}/catalog", purchase_line_table(spark, tables))
+    report.write.mode("overwrite").parquet(f"{out}/product_cost_report")
     return spark.read.schema(CATALOG).parquet(f"{out}/catalog")
 
 
@@ -204,10 +224,11 @@ def run_daily_refresh(spark: SparkSession, tables: str, out: str,
 
     Stored tables live in ``out`` (``sales_lines``, ``purchase_lines``,
     ``product_cost_report``); each step's outcome is appended to ``out/run_log``
-    and logged.  Returns one row per step that ran.
+    under a fresh run id, and logged.  Returns one row per step of this run.
     """
     pages = landed.read_pages(spark, tables).where(F.col("page_limit") == page_size)
     report_ddl = schemas.COST_REPORT
+    run_id = uuid.uuid4().hex
 
     def sales_step() -> None:
         load_sales_increment(spark, pages, f"{out}/sales_lines", as_of=as_of)
@@ -235,15 +256,15 @@ def run_daily_refresh(spark: SparkSession, tables: str, out: str,
             status = "failed"
         after = _count(spark, f"{out}/{name}", ddl)
         log.info("daily refresh step %d %s: %s (%d -> %d rows)", seq, name, status, before, after)
-        rows.append((seq, name, before, after, status, as_of))
+        rows.append((seq, name, before, after, status, as_of, run_id))
         if status == "failed":
             break
     result = spark.createDataFrame(
         rows, "seq int, step string, rows_before bigint, rows_after bigint, status string, "
-              "run_date date")
+              "run_date date, run_id string")
     result.write.mode("append").parquet(f"{out}/run_log")
-    return spark.read.parquet(f"{out}/run_log").where(F.col("run_date") == F.lit(as_of)).drop(
-        "run_date")
+    return spark.read.parquet(f"{out}/run_log").where(F.col("run_id") == F.lit(run_id)).drop(
+        "run_date", "run_id")
 
 
 def daily_refresh(spark: SparkSession, tables: str) -> DataFrame:
