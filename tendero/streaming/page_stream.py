@@ -4,17 +4,19 @@ The page log is read as a file stream; each micro-batch goes through one
 ``foreachBatch`` sink that
 
 * records a verdict per page (usable, or the quarantine reason),
-* keeps the earliest copy of every document not seen in an earlier batch
-  (page fetched_at, then smaller page_id) and appends its lines to the sales
-  or purchase line table,
-* writes per-batch deltas of the running reports (daily sales, last cost).
-
-Replaying a batch after a failure is harmless: a batch's new documents are
-those not seen in *earlier* epochs, lines are appended only where their
-(doc_id, line_no) is absent, documents are marked seen after their lines are
-written, and deltas are stored per epoch and overwritten on replay.  Reports
-read the deltas back and combine them, so the result does not depend on how
-pages were split into batches.
+* keeps, per document, the batch's earliest copy (page fetched_at, then
+  smaller page_id) when it beats every copy seen in earlier batches, and
+  appends its lines, tagged with the copy, to the sales or purchase line table,
+* writes per-batch deltas of the running reports; when a late page carries an
+  earlier copy of a document already counted, the daily delta also retracts
+  what the old copy added.
+
+Replaying a batch after a failure is harmless: a batch is compared only with
+copies seen in *earlier* epochs, lines and seen copies are appended only
+where their keys are absent, and deltas are stored per epoch and overwritten
+on replay.  Readers keep only the lines and costs of each document's winning
+copy and combine the deltas, so the result depends neither on how pages were
+split into batches nor on the order they arrived in.
 """
 
 from __future__ import annotations
@@ -31,13 +33,17 @@ from tendero.plans.documents import array_count, slim_bills, slim_invoices
 from tendero.sources.pages import classify_pages, page_documents, quarantined
 from tendero.sources.stored import read_line_table, read_line_table_or_none
 
-SEEN = "doc_id bigint, fetched_at timestamp_ntz, page_id bigint, epoch bigint"
+# Per resource, every copy that was ever a document's earliest so far: the
+# copy's key, its epoch and (for invoices) what it adds to the daily totals.
+SEEN = ("doc_id bigint, fetched_at timestamp_ntz, page_id bigint, epoch bigint, "
+        "date date, counted boolean, total decimal(38,4), lines bigint")
 VERDICTS = ("page_id bigint, resource string, start bigint, with_metadata boolean, "
             "fetched_at timestamp_ntz, http_status int, reason string, usable boolean, "
             "epoch bigint")
 DAILY_DELTA = "date date, invoices bigint, revenue decimal(38,4), lines bigint, epoch bigint"
-COST_DELTA = ("nombre string, last struct<fecha:date,bill_id:bigint,unit_cost:bigint>, "
-              "epoch bigint")
+COST_DELTA = ("nombre string, fecha date, bill_id bigint, unit_cost bigint, "
+              "copy_fetched_at timestamp_ntz, copy_page_id bigint, epoch bigint")
+COPY_COLUMNS = "copy_fetched_at timestamp_ntz, copy_page_id bigint"
 
 
 def read_page_stream(spark: SparkSession, folder: str, pattern: str = "api_pages*",
@@ -64,48 +70,95 @@ class PageStreamSink:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.path(name)))
 
-    def _new_documents(self, classified: DataFrame, resource: str, epoch: int) -> DataFrame:
+    def _winners(self, resource: str, before: int | None = None) -> DataFrame | None:
+        """Per doc_id, the earliest copy seen (in epochs before ``before``)."""
+        seen = read_line_table_or_none(self.spark, self.path(f"seen/{resource}"),
+                                       f"{SEEN}, line_no int")
+        if seen is None:
+            return None
+        if before is not None:
+            seen = seen.where(F.col("epoch") < before)
+        return earliest_page_copy(seen)
+
+    def _new_documents(self, classified: DataFrame, resource: str,
+                       epoch: int) -> tuple[DataFrame, DataFrame | None]:
+        """This batch's documents whose copy beats every copy seen before, and
+        the seen copies they replace."""
         docs = page_documents(classified, resource)
         if resource == "bills":
             docs = docs.where(F.col("type") == "bill")
         first = earliest_page_copy(docs)
-        seen = read_line_table_or_none(self.spark, self.path(f"seen/{resource}"), SEEN)
-        if seen is not None:
-            earlier = seen.where(F.col("epoch") < epoch).select("doc_id")
-            first = first.join(earlier, "doc_id", "left_anti")
-        return first.checkpoint(eager=True)
+        prev = self._winners(resource, before=epoch)
+        replaced = None
+        if prev is not None:
+            p = prev.select("doc_id", F.col("fetched_at").alias("_pf"),
+                            F.col("page_id").alias("_pp"))
+            beats = (F.col("_pf").isNull() | (F.col("fetched_at") < F.col("_pf"))
+                     | ((F.col("fetched_at") == F.col("_pf")) & (F.col("page_id") < F.col("_pp"))))
+            first = first.join(p, "doc_id", "left").where(beats).drop("_pf", "_pp")
+            replaced = prev.join(first.select("doc_id"), "doc_id", "left_semi")
+        first = first.checkpoint(eager=True)
+        return first, None if replaced is None else replaced.checkpoint(eager=True)
 
     def _mark_seen(self, docs: DataFrame, resource: str, epoch: int) -> None:
+        if resource == "invoices":
+            contribution = [
+                "date", (~F.col("status").isin("void", "draft")).alias("counted"),
+                F.col("total").cast("decimal(38,4)").alias("total"),
+                array_count("items").cast("bigint").alias("lines")]
+        else:
+            contribution = [F.lit(None).cast("date").alias("date"),
+                            F.lit(None).cast("boolean").alias("counted"),
+                            F.lit(None).cast("decimal(38,4)").alias("total"),
+                            F.lit(None).cast("bigint").alias("lines")]
         seen = docs.select("doc_id", "fetched_at", "page_id", F.lit(epoch).cast("bigint")
-                           .alias("epoch"), F.lit(0).cast("int").alias("line_no"))
+                           .alias("epoch"), *contribution,
+                           F.lit(epoch).cast("int").alias("line_no"))
         append_absent(self.spark, seen, self.path(f"seen/{resource}"),
                       f"{SEEN}, line_no int", keys=("doc_id", "line_no"))
 
+    @staticmethod
+    def _with_copy(df: DataFrame, docs: DataFrame) -> DataFrame:
+        keys = docs.select("doc_id", F.col("fetched_at").alias("copy_fetched_at"),
+                           F.col("page_id").alias("copy_page_id"))
+        return df.join(keys, "doc_id", "inner")
+
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         classified = classify_pages(batch).checkpoint(eager=True)
         self._overwrite_epoch(classified.select(
             "page_id", "resource", "start", "with_metadata", "fetched_at", "http_status",
             "reason", "usable"), "verdicts", epoch)
 
-        invoices = self._new_documents(classified, "invoices", epoch)
-        append_absent(self.spark, sales_line_rows(slim_invoices(invoices)),
-                      self.path("sales_lines"), schemas.SALES_LINES)
-        counted = invoices.where(~F.col("status").isin("void", "draft"))
+        invoices, replaced = self._new_documents(classified, "invoices", epoch)
+        lines = self._with_copy(sales_line_rows(slim_invoices(invoices)), invoices)
+        append_absent(self.spark, lines, self.path("sales_lines"),
+                      f"{schemas.SALES_LINES}, {COPY_COLUMNS}",
+                      keys=("doc_id", "line_no", "copy_fetched_at", "copy_page_id"))
+        counted = invoices.where(~F.col("status").isin("void", "draft")).select(
+            "date", F.lit(1).cast("bigint").alias("invoices"),
+            F.col("total").cast("decimal(38,4)").alias("revenue"),
+            array_count("items").cast("bigint").alias("lines"))
+        if replaced is not None:
+            # A late-arriving earlier copy replaces what the old copy added.
+            counted = counted.unionByName(replaced.where("counted").select(
+                "date", F.lit(-1).cast("bigint").alias("invoices"),
+                (-F.col("total")).alias("revenue"), (-F.col("lines")).alias("lines")))
         daily = counted.groupBy("date").agg(
-            F.count("*").alias("invoices"),
-            F.sum("total").cast("decimal(38,4)").alias("revenue"),
-            F.sum(array_count("items")).cast("bigint").alias("lines"))
+            F.sum("invoices").cast("bigint").alias("invoices"),
+            F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+            F.sum("lines").cast("bigint").alias("lines"))
         self._overwrite_epoch(daily, "daily_sales", epoch)
         self._mark_seen(invoices, "invoices", epoch)
 
-        bills = self._new_documents(classified, "bills", epoch)
-        lines = purchase_line_rows(slim_bills(bills))
-        append_absent(self.spark, lines, self.path("purchase_lines"), schemas.PURCHASE_LINES)
-        costs = lines.where(F.col("nombre").isNotNull()).groupBy("nombre", "fecha", "doc_id").agg(
-            F.max(trunc_quotient("total", "cantidad")).alias("unit_cost"))
-        last = costs.groupBy("nombre").agg(F.max(F.struct(
-            F.col("fecha"), F.col("doc_id").alias("bill_id"), "unit_cost")).alias("last"))
-        self._overwrite_epoch(last, "last_cost", epoch)
+        bills, _ = self._new_documents(classified, "bills", epoch)
+        plines = self._with_copy(purchase_line_rows(slim_bills(bills)), bills)
+        append_absent(self.spark, plines, self.path("purchase_lines"),
+                      f"{schemas.PURCHASE_LINES}, {COPY_COLUMNS}",
+                      keys=("doc_id", "line_no", "copy_fetched_at", "copy_page_id"))
+        costs = plines.where(F.col("nombre").isNotNull()).groupBy(
+            "nombre", "fecha", F.col("doc_id").alias("bill_id"), "copy_fetched_at",
+            "copy_page_id").agg(F.max(trunc_quotient("total", "cantidad")).alias("unit_cost"))
+        self._overwrite_epoch(costs, "last_cost", epoch)
         self._mark_seen(bills, "bills", epoch)
 
 
@@ -117,34 +170,57 @@ def run_page_stream(spark: SparkSession, pages: DataFrame, out: str) -> None:
     query.awaitTermination()
 
 
+def _winning_copies(spark: SparkSession, out: str, resource: str) -> DataFrame:
+    seen = read_line_table(spark, f"{out}/seen/{resource}", f"{SEEN}, line_no int")
+    return earliest_page_copy(seen).select(
+        "doc_id", F.col("fetched_at").alias("copy_fetched_at"),
+        F.col("page_id").alias("copy_page_id"))
+
+
+def _current_lines(spark: SparkSession, out: str, name: str, resource: str,
+                   ddl: str) -> DataFrame:
+    lines = read_line_table_or_none(spark, f"{out}/{name}", f"{ddl}, {COPY_COLUMNS}")
+    if lines is None:
+        return spark.createDataFrame([], ddl)
+    keys = ["doc_id", "copy_fetched_at", "copy_page_id"]
+    current = lines.join(_winning_copies(spark, out, resource), keys, "left_semi")
+    return current.drop("copy_fetched_at", "copy_page_id")
+
+
 def sales_lines_table(spark: SparkSession, out: str) -> DataFrame:
-    lines = read_line_table_or_none(spark, f"{out}/sales_lines", schemas.SALES_LINES)
-    return lines if lines is not None else spark.createDataFrame([], schemas.SALES_LINES)
+    """Lines of each invoice's earliest copy among all pages streamed so far."""
+    return _current_lines(spark, out, "sales_lines", "invoices", schemas.SALES_LINES)
 
 
 def purchase_lines_table(spark: SparkSession, out: str) -> DataFrame:
-    lines = read_line_table_or_none(spark, f"{out}/purchase_lines", schemas.PURCHASE_LINES)
-    return lines if lines is not None else spark.createDataFrame([], schemas.PURCHASE_LINES)
+    """Lines of each bill's earliest copy among all pages streamed so far."""
+    return _current_lines(spark, out, "purchase_lines", "bills", schemas.PURCHASE_LINES)
 
 
 def daily_sales_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Running daily totals: the per-epoch deltas combined."""
+    """Running daily totals: the per-epoch deltas (corrections included) combined."""
     deltas = read_line_table(spark, f"{out}/daily_sales", DAILY_DELTA)
-    return deltas.groupBy("date").agg(
+    totals = deltas.groupBy("date").agg(
         F.sum("invoices").cast("bigint").alias("invoices"),
         F.sum("revenue").cast(schemas.MONEY).alias("revenue"),
         F.sum("lines").cast("bigint").alias("lines"))
+    return totals.where(F.col("invoices") > 0)
 
 
 def last_costs(spark: SparkSession, out: str) -> DataFrame:
-    """Per name, the latest bill (by date, then id) and its top unit cost."""
+    """Per name, the latest bill (by date, then id) and its top unit cost.
+
+    Per-epoch rows hold one cost per (name, bill copy); only rows of each
+    bill's winning copy count.
+    """
     deltas = read_line_table(spark, f"{out}/last_cost", COST_DELTA)
-    best = deltas.groupBy("nombre").agg(F.max("last").alias("last"))
+    keys = deltas.join(_winning_copies(spark, out, "bills").withColumnRenamed(
+        "doc_id", "bill_id"), ["bill_id", "copy_fetched_at", "copy_page_id"], "left_semi")
+    best = keys.groupBy("nombre").agg(
+        F.max(F.struct("fecha", "bill_id", "unit_cost")).alias("last"))
     return best.select("nombre", F.col("last.fecha").alias("fecha"),
                        F.col("last.bill_id").alias("bill_id"),
                        F.col("last.unit_cost").alias("unit_cost"))
-
-
 def bad_pages(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined pages with their reason and whether a same-day retry recovered them."""
     verdicts = read_line_table(spark, f"{out}/verdicts", VERDICTS)
