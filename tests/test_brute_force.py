@@ -214,3 +214,30 @@ def test_customer_segments_cover_every_client_once(spark, data_dir):
     again = {r["client_id"]: r["segment"] for r in customers.customer_segments(
         spark, tables).collect()}
     assert again == {r["client_id"]: r["segment"] for r in rows}
+
+
+def test_basket_pairs_with_large_baskets_match_brute_force(spark):
+    import itertools
+
+    from pyspark.sql import functions as F
+
+    # Made-up baskets: one 80-name basket repeated, overlapping large baskets,
+    # small baskets, a repeated name inside a basket and an empty basket.
+    big = [f"N{i:03d}" for i in range(80)]
+    baskets = [big] * 6 + [big[10:75] + ["X"]] * 5 + [["A", "B"], ["A", "B", "C"]] * 5
+    baskets += [["A", "A", "N001"]] * 3 + [[]]
+    df = spark.createDataFrame([(b,) for b in baskets], "b array<string>").select(
+        F.array_distinct("b").alias("b"))
+    got = {(r["name_a"], r["name_b"]): r["together"]
+           for r in mining.basket_pair_stats(df, 5).collect()}
+    sets = [set(b) for b in baskets if b]
+    count = defaultdict(int)
+    for s in sets:
+        for pair in itertools.combinations(sorted(s), 2):
+            count[pair] += 1
+    freq = defaultdict(int)
+    for s in sets:
+        for x in s:
+            freq[x] += 1
+    want = {p: c for p, c in count.items() if c >= 5 and freq[p[0]] >= 5 and freq[p[1]] >= 5}
+    assert got == want
