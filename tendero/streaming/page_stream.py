@@ -28,7 +28,7 @@ from tendero import schemas
 from tendero.functions.money import trunc_quotient
 from tendero.operators.copies import earliest_page_copy
 from tendero.operators.flatten import purchase_line_rows, sales_line_rows
-from tendero.operators.incremental import append_absent
+from tendero.operators.incremental import append_absent, id_range
 from tendero.plans.documents import array_count, slim_bills, slim_invoices
 from tendero.sources.pages import classify_pages, page_documents, quarantined
 from tendero.sources.stored import read_line_table, read_line_table_or_none
@@ -70,15 +70,22 @@ class PageStreamSink:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.path(name)))
 
-    def _winners(self, resource: str, before: int | None = None) -> DataFrame | None:
-        """Per doc_id, the earliest copy seen (in epochs before ``before``)."""
+    def _winners(self, resource: str, before: int, ids: DataFrame) -> DataFrame | None:
+        """Per doc_id of ``ids``, the earliest copy seen in epochs before ``before``.
+
+        Only the batch's ids are looked up: their range is pushed to the scan
+        of the seen table (row groups outside it are skipped), then a semi-join
+        keeps just those documents before ranking their copies.
+        """
         seen = read_line_table_or_none(self.spark, self.path(f"seen/{resource}"),
                                        f"{SEEN}, line_no int")
         if seen is None:
             return None
-        if before is not None:
-            seen = seen.where(F.col("epoch") < before)
-        return earliest_page_copy(seen)
+        lo, hi = id_range(ids)
+        if lo is None:
+            return None
+        seen = seen.where(F.col("doc_id").between(lo, hi) & (F.col("epoch") < before))
+        return earliest_page_copy(seen.join(ids, "doc_id", "left_semi"))
 
     def _new_documents(self, classified: DataFrame, resource: str,
                        epoch: int) -> tuple[DataFrame, DataFrame | None]:
@@ -87,8 +94,8 @@ class PageStreamSink:
         docs = page_documents(classified, resource)
         if resource == "bills":
             docs = docs.where(F.col("type") == "bill")
-        first = earliest_page_copy(docs)
-        prev = self._winners(resource, before=epoch)
+        first = earliest_page_copy(docs).checkpoint(eager=True)
+        prev = self._winners(resource, epoch, first.select("doc_id"))
         replaced = None
         if prev is not None:
             p = prev.select("doc_id", F.col("fetched_at").alias("_pf"),
