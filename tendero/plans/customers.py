@@ -37,30 +37,34 @@ def customer_cohorts(spark: SparkSession, tables: str) -> DataFrame:
                     (F.col("clients") / size).alias("retention"))
 
 
-def _score(clients: DataFrame, value: str, descending: bool, name: str) -> DataFrame:
-    """1 + floor(5 (r - 1) / n), r the rank with ties sharing the lowest rank."""
-    v = clients.select("client_id", (-F.col(value) if descending else F.col(value)).alias("_v"))
-    pos = value_positions(v, [], "_v")
-    scored = pos.select("_v", (F.lit(1) + F.floor(F.lit(5) * F.col("below") / F.col("n")))
-                        .cast("int").alias(name))
-    return v.join(scored, "_v", "inner").select("client_id", name)
+_RFM = (("recency", True, "r_score"), ("frequency", False, "f_score"),
+        ("monetary", False, "m_score"))
 
 
 def rfm_scores(spark: SparkSession, tables: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per client, by exact rank.
 
     Ranks come from a distributed positions operator rather than a window
-    over all clients, which would run in a single task.
+    over all clients, which would run in a single task.  The three measures
+    are stacked as (measure, value) rows, so one range-partitioned pass ranks
+    all of them; values are exact decimals, so ties stay ties.
     """
     inv = _client_invoices(spark, tables)
     clients = inv.groupBy("client_id").agg(
         F.datediff(F.lit(as_of), F.max("date")).cast("int").alias("recency"),
         F.count("*").alias("frequency"),
         F.sum("total").cast(MONEY).alias("monetary")).checkpoint(eager=True)
-    out = clients
-    for value, desc, name in (("recency", True, "r_score"), ("frequency", False, "f_score"),
-                              ("monetary", False, "m_score")):
-        out = out.join(_score(clients, value, desc, name), "client_id", "inner")
+    stacked = clients.select("client_id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"),
+                 (-F.col(value) if desc else F.col(value)).cast("decimal(38,4)").alias("_v"))
+        for value, desc, name in _RFM])).alias("m")).select("client_id", "m.measure", "m._v")
+    pos = value_positions(stacked, ["measure"], "_v")
+    scored = pos.select("measure", "_v", (F.lit(1) + F.floor(F.lit(5) * F.col("below") / F.col("n")))
+                        .cast("int").alias("score"))
+    per_client = stacked.join(scored, ["measure", "_v"], "inner").groupBy("client_id").agg(*[
+        F.max(F.when(F.col("measure") == name, F.col("score"))).alias(name)
+        for _, _, name in _RFM])
+    out = clients.join(per_client, "client_id", "inner")
     return out.select("client_id", "recency", "frequency", "monetary", "r_score", "f_score",
                       "m_score",
                       (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score"))
