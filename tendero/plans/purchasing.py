@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,38 +140,24 @@ def bills_without_items(spark: SparkSession, tables: str) -> DataFrame:
         array_total("purchases.categories", "total").cast(MONEY).alias("category_total"))
 
 
-_REPLAY_SCHEMA = "nombre string, stock double, avg_cost double, last_date date"
-
-
-def _replay_function():
-    """The per-name replay, built in a closure so it ships to executors by value."""
-
-    def replay(events: pd.DataFrame) -> pd.DataFrame:
-        """Replay one name's daily events in date order (moving weighted average)."""
-        events = events.sort_values("fecha")
-        stock, avg = 0.0, None
-        for q, t, sold in zip(events["bq"], events["bt"], events["sq"]):
-            if q > 0:
-                if avg is None or stock <= 0:
-                    avg = t / q
-                else:
-                    avg = (stock * avg + t) / (stock + q)
-                stock += q
-            stock -= sold
-        return pd.DataFrame({
-            "nombre": [events["nombre"].iloc[0]], "stock": [stock], "avg_cost": [avg],
-            "last_date": [events["fecha"].max()],
-        })
-
-    return replay
+def _replay_step(acc: F.Column, day: F.Column) -> F.Column:
+    """One day of the moving weighted average: that day's purchases, then its sales."""
+    q, t = day.getField("bq"), day.getField("bt")
+    stock, avg = acc.getField("stock"), acc.getField("avg_cost")
+    bought = q > 0
+    new_avg = F.when(bought, F.when(avg.isNull() | (stock <= 0), t / q)
+                     .otherwise((stock * avg + t) / (stock + q))).otherwise(avg)
+    new_stock = F.when(bought, stock + q).otherwise(stock) - day.getField("sq")
+    return F.struct(new_stock.alias("stock"), new_avg.alias("avg_cost"))
 
 
 def perpetual_average_cost(spark: SparkSession, tables: str) -> DataFrame:
     """Per bought name: stock and moving average cost from replaying purchases and sales.
 
-    Lines are first reduced to one event per (name, date), so the replay of a
-    name holds at most one row per calendar day however many lines it has.
-    The replay itself is sequential per name and runs in ``applyInPandas``.
+    Lines are first reduced to one event per (name, date), so a name's replay
+    holds at most one entry per calendar day however many lines it has.  The
+    replay is Spark's ``aggregate`` over the name's date-sorted days, so it
+    stays in the JVM.
     """
     zero = F.lit(0).cast(MONEY)
     bought = _costed_lines(spark, tables).select(
@@ -185,9 +170,14 @@ def perpetual_average_cost(spark: SparkSession, tables: str) -> DataFrame:
     # Exact decimal sums per day, converted to double for the replay.
     daily = bought.unionByName(sold).groupBy("nombre", "fecha").agg(
         *[F.sum(c).cast("double").alias(c) for c in ("bq", "bt", "sq")])
-    with_purchase = daily.groupBy("nombre").agg(F.max("bq").alias("mq")).where("mq > 0")
-    events = daily.join(with_purchase.select("nombre"), "nombre", "left_semi")
-    return events.groupBy("nombre").applyInPandas(_replay_function(), _REPLAY_SCHEMA)
+    per_name = daily.groupBy("nombre").agg(
+        F.array_sort(F.collect_list(F.struct("fecha", "bq", "bt", "sq"))).alias("days"),
+        F.max("bq").alias("mq"), F.max("fecha").alias("last_date"))
+    start = F.struct(F.lit(0.0).alias("stock"), F.lit(None).cast("double").alias("avg_cost"))
+    final = F.aggregate("days", start, _replay_step)
+    return per_name.where(F.col("mq") > 0).select(
+        "nombre", final.getField("stock").alias("stock"),
+        final.getField("avg_cost").alias("avg_cost"), "last_date")
 
 
 # Reference SQL (DuckDB) for the reports above.
