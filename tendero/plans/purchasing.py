@@ -249,3 +249,34 @@ SELECT doc_id AS id, date, provider.name AS proveedor, total,
             AS DECIMAL(18,4)) AS category_total
 FROM cur_bill WHERE type = 'bill' AND (purchases IS NULL OR purchases.items IS NULL)
 """
+
+# The replay as a recursive query: day k of a name follows from day k - 1.
+PERPETUAL_AVERAGE_COST_SQL = f"""
+WITH RECURSIVE {DOCUMENT_VIEWS_SQL},
+ev AS (
+  SELECT l.name AS nombre, date AS fecha, l.quantity AS bq, l.total AS bt,
+         CAST(0 AS DECIMAL(18,4)) AS sq
+  FROM bought_lines WHERE l.name IS NOT NULL AND l.quantity > 0 AND l.total IS NOT NULL
+  UNION ALL
+  SELECT l.name, date, CAST(0 AS DECIMAL(18,4)), CAST(0 AS DECIMAL(18,4)), l.quantity
+  FROM sold_lines
+  WHERE l.name IS NOT NULL AND l.quantity IS NOT NULL),
+d AS (SELECT nombre, fecha, CAST(sum(bq) AS DOUBLE) AS bq, CAST(sum(bt) AS DOUBLE) AS bt,
+             CAST(sum(sq) AS DOUBLE) AS sq FROM ev GROUP BY 1, 2),
+e AS (SELECT *, row_number() OVER (PARTITION BY nombre ORDER BY fecha) AS rn FROM d
+      WHERE nombre IN (SELECT nombre FROM d WHERE bq > 0)),
+r AS (
+  SELECT nombre, CAST(0 AS BIGINT) AS rn, CAST(0 AS DOUBLE) AS stock,
+         CAST(NULL AS DOUBLE) AS avg_cost FROM (SELECT DISTINCT nombre FROM e)
+  UNION ALL
+  SELECT e.nombre, e.rn,
+         CASE WHEN e.bq > 0 THEN r.stock + e.bq ELSE r.stock END - e.sq,
+         CASE WHEN e.bq > 0 THEN
+           CASE WHEN r.avg_cost IS NULL OR r.stock <= 0 THEN e.bt / e.bq
+                ELSE (r.stock * r.avg_cost + e.bt) / (r.stock + e.bq) END
+         ELSE r.avg_cost END
+  FROM r JOIN e ON e.nombre = r.nombre AND e.rn = r.rn + 1)
+SELECT r.nombre, stock, avg_cost, last_date
+FROM r JOIN (SELECT nombre, max(rn) AS n, max(fecha) AS last_date FROM e GROUP BY 1) m
+  ON m.nombre = r.nombre AND r.rn = m.n
+"""
