@@ -1 +1 @@
-"""Readers and writers: landed tables, the API page log, CSV exports, databases."""
+"""Readers and writers: the paged API, landed tables, the page log, stored line tables and CSV exports."""
