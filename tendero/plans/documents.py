@@ -99,6 +99,18 @@ def array_total(array: str | Column, field: str) -> Column:
     return F.coalesce(summed, zero)
 
 
+def values_total(values: str | Column) -> Column:
+    """Sum of an array of numbers, nulls skipped; 0 for a null or empty array.
+
+    Given a field path such as ``items.total``, only that nested field is read
+    from Parquet.
+    """
+    arr = F.col(values) if isinstance(values, str) else values
+    zero = F.lit(0).cast("decimal(38,4)")
+    summed = F.aggregate(arr, zero, lambda acc, x: acc + F.coalesce(x, F.lit(0)))
+    return F.coalesce(summed, zero)
+
+
 def array_count(array: str | Column) -> Column:
     """Number of elements, 0 for a null array."""
     arr = F.col(array) if isinstance(array, str) else array

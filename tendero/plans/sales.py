@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.labels import DEFAULT_SELLER, month_of, seller_or_default
+from tendero.operators.copies import latest_copy
 from tendero.operators.flatten import line_elements
-from tendero.plans.documents import DOCUMENT_VIEWS_SQL, array_count, array_total, sold_invoices
+from tendero.plans.documents import (
+    DOCUMENT_VIEWS_SQL,
+    array_count,
+    sold_invoices,
+    values_total,
+)
 from tendero.schemas import MONEY
+from tendero.sources import landed
 
 REPORT_DATE = dt.date(2024, 6, 1)
 
@@ -31,13 +38,20 @@ def sold_line_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, tables: str) -> DataFrame:
-    """Per invoice date: sold invoices, lines, units and revenue."""
-    per_invoice = sold_invoices(spark, tables).select(
-        "date",
-        array_count("items").alias("n"),
-        array_total("items", "quantity").alias("q"),
-        array_total("items", "total").alias("t"),
+    """Per invoice date: sold invoices, lines, units and revenue.
+
+    Each landed copy is first reduced to its date, status and line sums, read
+    from ``items.quantity`` and ``items.total`` alone: the scan prunes every
+    other line field, and the latest-copy window shuffles a few scalars per
+    copy instead of line arrays.
+    """
+    copies = landed.with_doc_id(landed.read_invoices(spark, tables)).select(
+        "doc_id", "fetched_at", "date", "status",
+        array_count(F.col("items.total")).alias("n"),
+        values_total("items.quantity").alias("q"),
+        values_total("items.total").alias("t"),
     )
+    per_invoice = latest_copy(copies).where(~F.col("status").isin("void", "draft"))
     return per_invoice.groupBy("date").agg(
         F.count("*").alias("invoices"),
         F.sum("n").cast("bigint").alias("lines"),
