@@ -21,6 +21,7 @@ from tendero.plans.documents import (
     array_count,
     sold_invoices,
     values_total,
+    zip_fields,
 )
 from tendero.schemas import MONEY
 from tendero.sources import landed
@@ -61,8 +62,17 @@ def daily_sales(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_by_product(spark: SparkSession, tables: str) -> DataFrame:
-    """Per exact line name: units, revenue, lines, distinct invoices, first and last date."""
-    lines = sold_line_rows(spark, tables).where(F.col("name").isNotNull())
+    """Per exact line name: units, revenue, lines, distinct invoices, first and last date.
+
+    Lines are narrowed to name, quantity and total before the latest-copy
+    window, so the scan reads only those line fields.
+    """
+    copies = landed.with_doc_id(landed.read_invoices(spark, tables)).select(
+        "doc_id", "fetched_at", "date", "status",
+        zip_fields("items", ("name", "quantity", "total")).alias("items"))
+    sold = latest_copy(copies).where(~F.col("status").isin("void", "draft"))
+    lines = sold.select("doc_id", "date", F.explode("items").alias("l")).select(
+        "doc_id", "date", "l.name", "l.quantity", "l.total").where(F.col("name").isNotNull())
     # One row per (name, invoice) first: the distinct count becomes a plain count.
     per_doc = lines.groupBy("name", "doc_id").agg(
         F.sum("quantity").alias("q"), F.sum("total").alias("t"),
