@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.functions.catalog import product_family, stock_on_hand, stock_start_date
+from tendero.operators.copies import earliest_copy
 from tendero.operators.costing import latest_lines, name_summary
 from tendero.operators.costing import purchase_stats as stats_of
 from tendero.plans.documents import (
@@ -13,28 +14,47 @@ from tendero.plans.documents import (
     current_catalog,
     purchase_line_table,
     trunc_quotient_sql,
+    zip_fields,
 )
 from tendero.schemas import MONEY
-from tendero.sources.landed import integer_id
+from tendero.sources import landed
+from tendero.sources.landed import integer_id, with_doc_id
 
 # The product looked up by ``product_purchase_history`` unless another is named.
 DEFAULT_PRODUCT = "VIDRIO TEMPLADO UNIVERSAL"
 
 
+def costing_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The purchase lines as costing reads them: nombre, cantidad, total, fecha, proveedor.
+
+    The same lines as the purchase line table (bills of type 'bill', earliest
+    copy per id), but narrowed to the three line fields costing uses before
+    the copy window, so the scan reads nothing else of each line.
+    """
+    bills = with_doc_id(landed.read_bills(spark, tables)).where(F.col("type") == "bill").select(
+        "doc_id", "fetched_at", F.col("date").alias("fecha"),
+        F.col("provider.name").alias("proveedor"),
+        zip_fields("purchases.items", ("name", "quantity", "total")).alias("items"))
+    first = earliest_copy(bills)
+    return first.select("fecha", "proveedor", F.explode("items").alias("l")).select(
+        F.col("l.name").alias("nombre"), F.col("l.quantity").alias("cantidad"),
+        F.col("l.total").alias("total"), "fecha", "proveedor")
+
+
 def purchase_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per product name: quantity, spend, usual supplier, last date, truncated average cost."""
-    return stats_of(purchase_line_table(spark, tables)).drop("precio_ult_compra")
+    return stats_of(costing_lines(spark, tables)).drop("precio_ult_compra")
 
 
 def usual_supplier(spark: SparkSession, tables: str) -> DataFrame:
     """Per product name: the supplier on the most purchase lines."""
-    return name_summary(purchase_line_table(spark, tables)).select(
+    return name_summary(costing_lines(spark, tables)).select(
         "nombre", "proveedor", "lines", "suppliers")
 
 
 def last_purchase_price(spark: SparkSession, tables: str) -> DataFrame:
     """Per product name: highest truncated unit cost on its latest purchase date."""
-    return name_summary(purchase_line_table(spark, tables)).select(
+    return name_summary(costing_lines(spark, tables)).select(
         "nombre", "fecha_ult_compra", "precio_ult_compra")
 
 
@@ -118,7 +138,7 @@ def product_cost_report(spark: SparkSession, tables: str,
 
     With ``include_services`` the zero-cost service items are appended too.
     """
-    report = cost_report(current_catalog(spark, tables), purchase_line_table(spark, tables))
+    report = cost_report(current_catalog(spark, tables), costing_lines(spark, tables))
     return with_service_items(spark, report) if include_services else report
 
 
