@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def link_components(links: DataFrame, left: str, right: str, max_rounds: int = 64,
+def link_components(links: DataFrame, left: str, right: str,
                     distinct: bool = True) -> DataFrame:
     """Per distinct ``left`` value: ``label``, the smallest ``left`` value of its component.
 
     ``links`` holds (left, right) edges; ``left`` must be orderable.  Pass
     ``distinct=False`` for links that are already distinct, non-null and
-    checkpointed.  Raises when the labels have not settled after
-    ``max_rounds`` rounds.
+    checkpointed.  Labels only ever fall, so the rounds end once none changes.
     """
     edges = links.select(left, right)
     if distinct:
@@ -30,7 +29,7 @@ def link_components(links: DataFrame, left: str, right: str, max_rounds: int = 6
         edges = edges.checkpoint(eager=True)
     labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint(
         eager=True)
-    for _ in range(max_rounds):
+    while True:
         right_label = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("rl"))
         proposed = edges.join(right_label, right).groupBy(left).agg(F.min("rl").alias("pl"))
         stepped = labels.join(proposed, left, "left").select(
@@ -46,4 +45,3 @@ def link_components(links: DataFrame, left: str, right: str, max_rounds: int = 6
         labels = updated.drop("_changed")
         if not changed:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

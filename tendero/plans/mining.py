@@ -121,7 +121,7 @@ def name_links(spark: SparkSession, tables: str) -> DataFrame:
     return links.join(spellings, "spelling").select("pid", "norm").distinct()
 
 
-def product_name_groups(spark: SparkSession, tables: str, max_rounds: int = 64) -> DataFrame:
+def product_name_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Connected components of product ids linked through shared normal names.
 
     Ids and normal names form a bipartite graph; its components are found by
@@ -129,7 +129,7 @@ def product_name_groups(spark: SparkSession, tables: str, max_rounds: int = 64)
     ever gathered into one task.
     """
     links = name_links(spark, tables).checkpoint(eager=True)
-    labels = link_components(links, "pid", "norm", max_rounds, distinct=False)
+    labels = link_components(links, "pid", "norm", distinct=False)
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_ids"))
     names = links.join(labels, "pid").select("label", "norm").distinct().groupBy("label").agg(
         F.count("*").alias("group_names"))
