@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -50,7 +51,7 @@ class WordEncoder:
     a row.  Plain words go straight to its vocabulary, all others through its full rules.
     """
 
-    def __init__(self, tokenizer_file: str, cached_words: int = 400_000) -> None:
+    def __init__(self, tokenizer_file: str, cached_words: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
@@ -65,11 +66,11 @@ class WordEncoder:
             if _PLAIN.fullmatch(text):
                 ids = [t.id for part in _PARTS.findall(text.lower()) for t in
                        self.model.tokenize("".join(map(_SYMBOLS.__getitem__, part.encode())))]
-                self.known[word] = np.array(ids, "<u4").tobytes()
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
             else:
                 rest.append(text)
         for text, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.known[text.encode()] = np.array(found.ids, "<u4").tobytes()
+            self.known[text.encode()] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode("utf-8", "replace").split() for text in texts]
