@@ -53,6 +53,11 @@ def latest_versions(candidates: DataFrame, key: str, order: Sequence[F.Column])
     return pick_one(candidates, [key], list(order))
 
 
+def merged_lines(table: DataFrame) -> DataFrame:
+    """The lines of a merged table, without the rows that mark its blocks."""
+    return table.where(F.col("doc_id").isNotNull())
+
+
 def merge_by_document(spark: SparkSession, table: str, versions: str,
                       candidates: DataFrame, order: Sequence[F.Column],
                       build_lines: Callable[[DataFrame], DataFrame], lines_ddl: str,
@@ -63,7 +68,9 @@ def merge_by_document(spark: SparkSession, table: str, versions: str,
     (documents without lines included, so a later empty version still wins).
     A candidate replaces the stored version only when it sorts first by
     ``order``; ties keep the stored one, so a rerun changes nothing.  Only the
-    blocks of changed documents are rewritten.
+    blocks of changed documents are rewritten.  Each rewritten block also gets a row
+    without a doc_id, since an overwrite leaves a block alone that it has no rows for;
+    read the table through ``merged_lines``.
     """
     vcols = ["doc_id", "fetched_at", "src", "page_id"]
     best = latest_versions(candidates, "doc_id", order)
@@ -91,7 +98,8 @@ def merge_by_document(spark: SparkSession, table: str, versions: str,
         kept = stored.join(blocks, "block", "left_semi").join(
             changed.select("doc_id"), "doc_id", "left_anti")
         if name == "lines":
-            new_lines = kept.unionByName(new_lines)
+            new_lines = merged_lines(kept).unionByName(new_lines).unionByName(
+                blocks, allowMissingColumns=True)
         else:
             new_versions = kept.unionByName(new_versions)
     # Materialise before overwriting: the rewritten blocks are read from these copies.

@@ -114,7 +114,7 @@ def values_total(values: str | Column) -> Column:
 def array_count(array: str | Column) -> Column:
     """Number of elements, 0 for a null array."""
     arr = F.col(array) if isinstance(array, str) else array
-    return F.coalesce(F.size(arr), F.lit(0))
+    return F.coalesce(F.array_size(arr), F.lit(0))
 
 
 # Reference SQL (DuckDB dialect) for the document views above, over views named

@@ -19,7 +19,7 @@ from tendero import schemas
 from tendero.functions.catalog import product_family, stock_on_hand, stock_start_date
 from tendero.operators.copies import earliest_page_copy, latest_copy
 from tendero.operators.flatten import purchase_line_rows, sales_line_rows
-from tendero.operators.incremental import append_absent, merge_by_document
+from tendero.operators.incremental import append_absent, merge_by_document, merged_lines
 from tendero.plans.costs import cost_report, join_purchase_stats
 from tendero.plans.documents import purchase_line_table, slim_bills, slim_invoices
 from tendero.plans.loads import store_purchase_lines, store_sales_lines
@@ -34,8 +34,8 @@ RUN_DATE = dt.date(2024, 7, 1)
 LOOKBACK_DAYS = 3
 
 
-def _classified(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    return classify_pages(pages).checkpoint(eager=True)
+def _classified(pages: DataFrame, resource: str) -> DataFrame:
+    return classify_pages(pages.where(F.col("resource") == resource)).checkpoint(eager=True)
 
 
 def load_sales_increment(spark: SparkSession, pages: DataFrame, table: str,
@@ -47,7 +47,7 @@ def load_sales_increment(spark: SparkSession, pages: DataFrame, table: str,
     ``as_of - lookback``; each is taken from its earliest page copy.  Returns
     the number of lines appended (0 for an empty window).
     """
-    classified = _classified(spark, pages)
+    classified = _classified(pages, "invoices")
     check_usable(classified, "invoices")
     docs = page_documents(classified, "invoices")
     stored = read_line_table_or_none(spark, table, schemas.SALES_LINES)
@@ -70,9 +70,9 @@ def load_purchase_increment(spark: SparkSession, pages: DataFrame, table: str) -
     every page bill is considered, each from its earliest page copy, and the
     anti-join on (doc_id, line_no) keeps the append rerun-safe.
     """
-    classified = _classified(spark, pages)
+    classified = _classified(pages, "bills")
     check_usable(classified, "bills")
-    totals = source_totals(classified.where(F.col("resource") == "bills"))
+    totals = source_totals(classified)
     latest_total = totals.agg(F.max_by("total", "fetched_at")).collect()[0][0]
     log.info("bill collection size from the count probe: %s", latest_total)
     docs = page_documents(classified, "bills").where(F.col("type") == "bill")
@@ -140,13 +140,13 @@ def _purchase_upsert_lines(docs: DataFrame) -> DataFrame:
 def merge_invoices(spark: SparkSession, candidates: DataFrame, out: str) -> DataFrame:
     merge_by_document(spark, f"{out}/lines", f"{out}/versions", candidates, _version_order(),
                       _sales_upsert_lines, SALES_UPSERT)
-    return read_line_table(spark, f"{out}/lines", SALES_UPSERT)
+    return merged_lines(read_line_table(spark, f"{out}/lines", SALES_UPSERT))
 
 
 def merge_bills(spark: SparkSession, candidates: DataFrame, out: str) -> DataFrame:
     merge_by_document(spark, f"{out}/lines", f"{out}/versions", candidates, _version_order(),
                       _purchase_upsert_lines, PURCHASE_UPSERT)
-    return read_line_table(spark, f"{out}/lines", PURCHASE_UPSERT)
+    return merged_lines(read_line_table(spark, f"{out}/lines", PURCHASE_UPSERT))
 
 
 def sales_lines_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -219,14 +219,14 @@ def _count(spark: SparkSession, path: str, ddl: str) -> int:
 
 
 def run_daily_refresh(spark: SparkSession, tables: str, out: str,
-                      as_of: dt.date = RUN_DATE, page_size: int = 30) -> DataFrame:
+                      as_of: dt.date = RUN_DATE) -> DataFrame:
     """Sales load, then purchase load, then cost report; stop at the first failure.
 
     Stored tables live in ``out`` (``sales_lines``, ``purchase_lines``,
     ``product_cost_report``); each step's outcome is appended to ``out/run_log``
     under a fresh run id, and logged.  Returns one row per step of this run.
     """
-    pages = landed.read_pages(spark, tables).where(F.col("page_limit") == page_size)
+    pages = landed.read_pages(spark, tables)
     report_ddl = schemas.COST_REPORT
     run_id = uuid.uuid4().hex
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,7 +130,10 @@ def price_list_deviations(spark: SparkSession, tables: str,
     return j.select(
         "doc_id", "line_no", F.col("pid").alias("product_id"), F.col("name").alias("nombre"),
         "price", "list_price", deviation.alias("deviation"),
-    ).where(F.abs(F.col("deviation")) > tolerance)
+        # As decimals, so that a deviation of exactly the tolerance isn't above it.
+    ).where((F.col("list_price") != 0) & (
+        F.abs(F.col("price") - F.col("list_price"))
+        > F.abs("list_price") * F.lit(Decimal(str(tolerance)))))
 
 
 # Reference SQL (DuckDB) for the reports above.
@@ -183,5 +188,5 @@ x AS (SELECT s.doc_id, CAST(s.line_no AS INTEGER) AS line_no, CAST(l.id AS BIGIN
       FROM sold_lines s JOIN lp ON lp.pid = CAST(s.l.id AS BIGINT)
       WHERE s.date BETWEEN DATE '2024-05-01' AND DATE '2024-05-31'
         AND s.l.id IS NOT NULL AND s.l.price IS NOT NULL AND lp.list_price IS NOT NULL)
-SELECT * FROM x WHERE abs(deviation) > 0.10
+SELECT * FROM x WHERE list_price <> 0 AND abs(price - list_price) > abs(list_price) * 0.10
 """

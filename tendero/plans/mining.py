@@ -138,20 +138,18 @@ def product_name_groups(spark: SparkSession, tables: str) -> DataFrame:
         F.col("group_ids").cast("bigint"), F.col("group_names").cast("bigint"))
 
 
-def demand_forecast(spark: SparkSession, tables: str, history_weeks: int = 8,
-                    horizon: int = 4) -> DataFrame:
+def demand_forecast(spark: SparkSession, tables: str, horizon: int = 4) -> DataFrame:
     """Weekly units per product name for the ``horizon`` weeks after the data ends.
 
-    A least-squares trend over the last ``history_weeks`` complete weeks,
-    weeks without sales counting as zero, is projected forward and clipped
-    at zero.  Sales are summed per (name, week) first, so each name carries at
-    most ``history_weeks`` rows into the fit.
+    A least-squares trend over all complete weeks since the first sale of any
+    product, weeks without sales counting as zero, is projected forward and
+    clipped at zero.  Every name ever sold gets a forecast.
     """
     lines = sold_line_rows(spark, tables).where(F.col("name").isNotNull())
     week = F.date_trunc("week", F.col("date")).cast("date")
     weekly = lines.groupBy(F.col("name").alias("nombre"), week.alias("week")).agg(
         F.sum("quantity").cast("double").alias("units"))
-    last_day = lines.agg(F.max("date")).collect()[0][0]
+    first_day, last_day = lines.agg(F.min("date"), F.max("date")).collect()[0]
     if last_day is None:
         return spark.createDataFrame(
             [], "nombre string, week_start date, weeks_ahead int, forecast_units double")
@@ -161,14 +159,17 @@ def demand_forecast(spark: SparkSession, tables: str, history_weeks: int = 8,
     last_week = monday - dt.timedelta(days=7) if last_day.weekday() < 6 else monday
     first_ahead = monday + dt.timedelta(days=7)
     gap = (first_ahead - last_week).days // 7
+    first_week = first_day - dt.timedelta(days=first_day.weekday())
+    history_weeks = max(1, (last_week - first_week).days // 7 + 1)
     w = weekly.withColumn(
-        "idx", (F.datediff("week", F.lit(last_week)) / 7).cast("int") + (history_weeks - 1)).where(
-        (F.col("idx") >= 0) & (F.col("idx") < history_weeks))
+        "idx", (F.datediff("week", F.lit(last_week)) / 7).cast("int") + (history_weeks - 1))
     centre = (history_weeks - 1) / 2
-    ss = sum((i - centre) ** 2 for i in range(history_weeks))
+    ss = history_weeks * (history_weeks ** 2 - 1) / 12 or 1.0
+    # Sales of the week under way don't count yet, but their names are forecast.
+    units = F.when(F.col("idx") < history_weeks, F.coalesce("units", F.lit(0.0))).otherwise(0.0)
     fit = w.groupBy("nombre").agg(
-        (F.sum("units") / history_weeks).alias("mean"),
-        (F.sum((F.col("idx") - centre) * F.col("units")) / ss).alias("slope"))
+        (F.sum(units) / history_weeks).alias("mean"),
+        (F.sum((F.col("idx") - centre) * units) / ss).alias("slope"))
     ahead = fit.select("nombre", "mean", "slope",
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     steps = F.col("h") + (gap - 1) + (history_weeks - 1 - centre)
@@ -189,7 +190,7 @@ def product_family_classifier(spark: SparkSession, tables: str, holdout_every: i
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+    from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 
     catalog = current_catalog(spark, tables).select(
         F.col("doc_id").alias("id"), F.col("name").alias("nombre"),
@@ -209,18 +210,15 @@ def product_family_classifier(spark: SparkSession, tables: str, holdout_every: i
     model = Pipeline(stages=[
         RegexTokenizer(inputCol="nombre", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+",
                        toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=1.0),
-        indexer,
+        HashingTF(inputCol="words", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5),
-    ]).fit(train)
+    ]).fit(indexer.transform(train))
     to_label = IndexToString(inputCol="prediction", outputCol="familia_pred",
                              labels=indexer.labels)
     rows = held.select(F.lit("holdout").alias("split"), "nombre", "familia").unionByName(
         unlabeled.select(F.lit("unlabeled").alias("split"), "nombre",
                          F.lit(None).cast("string").alias("familia")))
-    scored = to_label.transform(model.transform(rows.withColumn("familia_in", F.col("familia"))
-                                                .drop("familia").withColumnRenamed(
-                                                    "familia_in", "familia")))
+    scored = to_label.transform(model.transform(rows))
     return scored.select("split", "nombre", "familia", "familia_pred")
 
 

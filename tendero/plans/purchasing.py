@@ -126,7 +126,7 @@ def bill_source_filter(spark: SparkSession, tables: str,
     return bills.select(
         F.col("doc_id").alias("id"), "date", "status", "total",
         F.col("provider.name").alias("proveedor"),
-        F.size("purchases.items").cast("int").alias("items"))
+        F.array_size("purchases.items").cast("int").alias("items"))
 
 
 def bills_without_items(spark: SparkSession, tables: str) -> DataFrame:

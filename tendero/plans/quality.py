@@ -38,7 +38,7 @@ def invoice_total_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     inv = current_invoices(spark, tables).select(
         F.col("doc_id").alias("id"), "status", "total",
         array_total("items", "total").alias("lt"),
-        F.coalesce(F.size(F.filter("items", lambda x: x.getField("total").isNull())),
+        F.coalesce(F.array_size(F.filter("items", lambda x: x.getField("total").isNull())),
                    F.lit(0)).cast("int").alias("null_totals"))
     return inv.where(F.col("total") != F.col("lt")).select(
         "id", "status", "total", F.col("lt").cast(MONEY).alias("lines_total"),
@@ -59,7 +59,8 @@ def bill_total_mismatches(spark: SparkSession, tables: str) -> DataFrame:
 def _content_hash(df: DataFrame) -> F.Column:
     """A 64-bit hash of every column but ``fetched_at``, nested values included.
 
-    Maps are hashed as their entries sorted by key, so equal maps hash alike.
+    The row is hashed as JSON that spells out nulls, so null and empty differ.  Maps
+    are written as their entries sorted by key, so equal maps hash alike.
     """
     cols = []
     for field in df.schema.fields:
@@ -69,7 +70,7 @@ def _content_hash(df: DataFrame) -> F.Column:
         if field.dataType.typeName() == "map":
             c = F.array_sort(F.map_entries(c))
         cols.append(c.alias(field.name))
-    return F.xxhash64(*cols)
+    return F.xxhash64(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}))
 
 
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -208,11 +209,11 @@ def document_line_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Lines (and expense categories for bills) in the current copy of every document."""
     inv = current_invoices(spark, tables).select(
         F.lit("invoices").alias("resource"), F.col("doc_id").alias("id"),
-        F.size("items").cast("int").alias("lines"), F.lit(None).cast("int").alias("categories"))
+        F.array_size("items").cast("int").alias("lines"), F.lit(None).cast("int").alias("categories"))
     bil = current_bills(spark, tables).select(
         F.lit("bills").alias("resource"), F.col("doc_id").alias("id"),
-        F.size("purchases.items").cast("int").alias("lines"),
-        F.size("purchases.categories").cast("int").alias("categories"))
+        F.array_size("purchases.items").cast("int").alias("lines"),
+        F.array_size("purchases.categories").cast("int").alias("categories"))
     return inv.unionByName(bil)
 
 
@@ -247,7 +248,7 @@ def clean_invoices(spark: SparkSession, tables: str) -> DataFrame:
         F.col("datetime").alias("hora"), F.col("client.name").alias("cliente"),
         seller_or_default("seller").alias("vendedor"),
         F.col("totalPaid").alias("totalFact"), F.col("paymentMethod").alias("metodo"),
-        "status", lines.alias("lines"), F.size("items").cast("int").alias("line_count"))
+        "status", lines.alias("lines"), F.array_size("items").cast("int").alias("line_count"))
 
 
 # Reference SQL (DuckDB) for the checks above.

@@ -27,8 +27,8 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 
 def _documents_array(v: Column) -> Column:
     return F.coalesce(
-        F.try_variant_get(v, "$", "array<variant>"),
-        F.try_variant_get(v, "$.data", "array<variant>"),
+        F.try_variant_get(v, "$[0]", "array<variant>"),
+        F.try_variant_get(v, "$[0].data", "array<variant>"),
     )
 
 
@@ -39,7 +39,9 @@ def _element_id_text(e: Column) -> Column:
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``docs`` (array of VARIANT, null unless usable), ``reason``, ``usable`` and
     ``metadata_total``; the raw ``body`` is dropped."""
-    v = F.try_parse_json("body")
+    # As the one element of an array, a body with anything behind its value is refused.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    v = F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), wrapped)
     parsed = pages.withColumn("_v", v).withColumn("_arr", _documents_array(F.col("_v")))
     ids_ok = F.forall("_arr", lambda e: F.coalesce(
         _element_id_text(e).rlike(_INTEGER_TEXT), F.lit(False)))
@@ -61,7 +63,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 
 
 def _metadata_total(v: Column) -> Column:
-    text = F.try_variant_get(v, "$.metadata.total", "string")
+    text = F.try_variant_get(v, "$[0].metadata.total", "string")
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
 
 

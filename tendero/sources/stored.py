@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendero.schemas import struct_of
@@ -29,13 +30,15 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "lineSep": "\n",
 }
+# Stands for a quoted empty string while reading, which tells it from a null.
+EMPTY_MARK = "\u0001empty\u0001"
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
@@ -76,4 +79,7 @@ def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
 def import_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV export back with a declared schema; a header mismatch fails."""
     s = struct_of(schema) if isinstance(schema, str) else schema
-    return spark.read.options(**CSV_READ_OPTIONS).schema(s).csv(path)
+    rows = spark.read.options(**CSV_READ_OPTIONS).schema(s).csv(path)
+    return rows.withColumns({
+        f.name: F.when(F.col(f"`{f.name}`") == EMPTY_MARK, "").otherwise(F.col(f"`{f.name}`"))
+        for f in s.fields if f.dataType.typeName() == "string"})

@@ -48,11 +48,11 @@ COPY_COLUMNS = "copy_fetched_at timestamp_ntz, copy_page_id bigint"
 
 def read_page_stream(spark: SparkSession, folder: str, pattern: str = "api_pages*",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The page log files in ``folder`` matching ``pattern``, as a stream."""
-    reader = spark.readStream.schema(schemas.API_PAGES).option("pathGlobFilter", pattern)
+    """The page log in ``folder``, as a stream: files or folders that match ``pattern``."""
+    reader = spark.readStream.schema(schemas.API_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 class PageStreamSink:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -78,9 +79,6 @@ def compare(spark_df, tables: str, sql: str) -> tuple[list, list]:
     cols = list(got.columns)
     want.columns = cols if len(want.columns) == len(cols) else want.columns
     a, b = rows_of(got, cols), rows_of(want, cols)
-    only_a = [r for r in a if r not in set(b)] if len(a) < 50000 else []
-    sb = set(a)
-    only_b = [r for r in b if r not in sb]
-    if len(a) != len(b) and not only_a and not only_b:
-        only_a = [("row count", len(a), len(b))]
+    only_a = list((Counter(a) - Counter(b)).elements())
+    only_b = list((Counter(b) - Counter(a)).elements())
     return only_a, only_b

@@ -175,21 +175,24 @@ def test_demand_forecast_matches_least_squares(spark, data_dir):
     monday = last_day - dt.timedelta(days=last_day.weekday())
     # Complete weeks only: the week holding the last sale counts when it ends on it.
     end_week = monday if last_day.weekday() == 6 else monday - dt.timedelta(days=7)
-    weeks = [end_week - dt.timedelta(days=7 * i) for i in range(7, -1, -1)]
-    units = defaultdict(lambda: np.zeros(8))
+    first = min(dates)
+    n = (end_week - (first - dt.timedelta(days=first.weekday()))).days // 7 + 1
+    weeks = {end_week - dt.timedelta(days=7 * i): n - 1 - i for i in range(n)}
+    units = defaultdict(lambda: np.zeros(n))
     for (name, _, q), d in zip(lines.itertuples(index=False), dates):
         wk = d - dt.timedelta(days=d.weekday())
+        units[name] += 0
         if wk in weeks and not math.isnan(q):
-            units[name][weeks.index(wk)] += q
+            units[name][weeks[wk]] += q
     got = defaultdict(dict)
     for r in mining.demand_forecast(spark, tables).collect():
         got[r["nombre"]][r["weeks_ahead"]] = (r["week_start"], r["forecast_units"])
-    assert set(got) == {n for n, u in units.items() if u.any()}
-    for name, (slope, intercept) in ((n, np.polyfit(np.arange(8), u, 1))
-                                     for n, u in units.items() if u.any()):
+    assert set(got) == set(units)
+    for name, (slope, intercept) in ((name, np.polyfit(np.arange(n), u, 1))
+                                     for name, u in units.items()):
         for h in range(1, 5):
             start = monday + dt.timedelta(days=7 * h)
-            x = 7 + (start - end_week).days // 7
+            x = n - 1 + (start - end_week).days // 7
             want = max(0.0, slope * x + intercept)
             assert got[name][h][0] == start
             assert got[name][h][1] == pytest.approx(want, rel=1e-6, abs=1e-6)
