@@ -113,14 +113,17 @@ def fit_router(vectors: np.ndarray, parts: int, recall: float = 0.97, degree: in
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id",
             vector_column: str = "embedding", sample: int = 4096, part_rows: int = 1000,
-            max_parts: int = 256, block: int = 4096) -> DataFrame:
+            part_sample: int = 512, block: int = 32_768) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, id, ``score``.
 
     Nearest means the largest inner product in double precision, ties to the smaller
     id.  A query's own id is no candidate.  Vectors that are null, zero or hold null
     or non-finite components are left out, and so are rows without an id.  Of rows
     that repeat an id, the smallest vector counts.  The classifier is fitted on about
-    ``sample`` vectors; all are indexed.
+    ``sample`` vectors; all are indexed.  Each part has at least ``part_rows`` rows and
+    ``part_sample`` sampled vectors on average, so the classifier knows it well and
+    few lists of candidates have to be merged for a query; a larger sample allows more
+    parts.
     """
     rows = stored(vectors.where(usable(vector_column) & F.col(id_column).isNotNull())
                   .groupBy(F.col(id_column).alias("id"))
@@ -132,7 +135,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
         "vector").toPandas()["vector"]
     if n and known.empty:
         known = rows.select("vector").limit(1).toPandas()["vector"]
-    parts = max(1, min(max_parts, n // part_rows, len(known) // 16))
+    parts = max(1, min(n // part_rows, len(known) // part_sample))
     router = fit_router(np.stack(known), parts) if n else Router(np.zeros((1, 1)))
 
     @F.pandas_udf("int")
@@ -141,7 +144,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
 
     placed = stored(rows.withColumn("part", home("vector")), "placed-vectors")
     sizes = np.zeros(parts, np.int64)
-    for part, size in placed.groupBy("part").count().collect():  # at most max_parts rows
+    for part, size in placed.groupBy("part").count().collect():  # a row for each part
         sizes[part] = size
 
     @F.pandas_udf("array<int>")
