@@ -89,24 +89,6 @@ def purchase_line_rows(bills: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def sold_lines(current_invoices: DataFrame) -> DataFrame:
-    """Lines of invoices that count as sales: status neither ``void`` nor ``draft``.
-
-    Columns: doc_id, line_no, date, status, product_id (text), name, price,
-    discount, quantity, total, and the invoice's client.
-    """
-    docs = _ensure_doc_id(current_invoices).where(~F.col("status").isin("void", "draft"))
-    return line_elements(docs, "items", header=("date", "client"))
-
-
-def bought_lines(current_bills: DataFrame, exclude_void: bool = True) -> DataFrame:
-    """Product lines of bills of type exactly ``bill`` (and not void, by default)."""
-    docs = _ensure_doc_id(current_bills).where(F.col("type") == "bill")
-    if exclude_void:
-        docs = docs.where(F.col("status") != "void")
-    return line_elements(docs, "purchases.items", header=("date", "provider"))
-
-
 def line_elements(docs: DataFrame, array: str, header: tuple[str, ...] = ()) -> DataFrame:
     """Generic flattening: doc_id, line_no, the header columns and the line's fields."""
     exploded = docs.select("doc_id", *header, F.posexplode(array).alias("line_no", "line"))

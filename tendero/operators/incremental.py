@@ -32,10 +32,10 @@ def append_absent(spark: SparkSession, new_rows: DataFrame, path: str, ddl: str,
     literal bounds and row groups outside it are skipped.  Returns the number
     of rows appended.
     """
-    batch = new_rows.dropDuplicates(list(keys)).checkpoint(eager=True)
+    batch = new_rows.dropDuplicates(list(keys))
     stored = read_line_table_or_none(spark, path, ddl)
     if stored is not None:
-        lo, hi = id_range(batch)
+        lo, hi = id_range(new_rows)
         if lo is None:
             return 0
         nearby = stored.where(F.col("doc_id").between(lo, hi)).select(*keys)

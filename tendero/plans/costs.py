@@ -101,46 +101,9 @@ def join_purchase_stats(items: DataFrame, purchase_lines: DataFrame) -> DataFram
         "fecha_ult_compra", "promedio", "precio_ult_compra")
 
 
-# Service items the shop bills without buying stock: name, stock, family,
-# supplier, stock start date and average cost (all zero-cost technical services).
-SERVICE_ITEMS = [
-    ("SERVICIO TECNICO", 0, "SERVICIOS", "NANO", "2023-01-02", 0),
-    ("SERVICIO TECNICO CONSOLA", 0, "SERVICIOS", "NANO", "2023-01-02", 0),
-    ("SERVICIO TECNICO IMPRESORA", 0, "SERVICIOS", "NANO", "2023-01-02", 0),
-]
-
-
-def with_service_items(spark: SparkSession, report: DataFrame) -> DataFrame:
-    """Add the zero-cost service items the report lacks by name.
-
-    Services have no purchase lines, so the inner joins of the report never
-    produce them; they carry no purchase date or last price.  Names already in
-    the report keep their computed row.
-    """
-    services = spark.createDataFrame(
-        SERVICE_ITEMS,
-        "nombre string, cantidad_x int, familia string, proveedor string, "
-        "`fecha-inicial` string, promedio int",
-    ).select(
-        "nombre", F.col("cantidad_x").cast(MONEY).alias("cantidad_x"), "familia",
-        F.col("`fecha-inicial`").cast("date").alias("fecha-inicial"), "proveedor",
-        F.lit(None).cast("date").alias("fecha_ult_compra"),
-        F.col("promedio").cast("bigint").alias("promedio"),
-        F.lit(None).cast("bigint").alias("precio_ult_compra"),
-    )
-    missing = services.join(report.select("nombre"), "nombre", "left_anti")
-    return report.unionByName(missing)
-
-
-def product_cost_report(spark: SparkSession, tables: str,
-                        include_services: bool = False) -> DataFrame:
-    """Stock, family, usual supplier, average and last purchase cost per catalog item.
-
-    With ``include_services`` the zero-cost service items are appended too.
-    """
-    report = cost_report(current_catalog(spark, tables), costing_lines(spark, tables))
-    return with_service_items(spark, report) if include_services else report
-
+def product_cost_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Stock, family, usual supplier, average and last purchase cost per catalog item."""
+    return cost_report(current_catalog(spark, tables), costing_lines(spark, tables))
 
 
 _Q = trunc_quotient_sql("sum(total)", "sum(cantidad)")

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tendero.functions.labels import month_of
 from tendero.operators.ordering import value_positions
-from tendero.plans.documents import DOCUMENT_VIEWS_SQL, array_count, sold_invoices
+from tendero.plans.documents import (
+    DOCUMENT_VIEWS_SQL,
+    array_count,
+    current_catalog,
+    sold_invoices,
+)
+from tendero.plans.margins import family_by_name
+from tendero.plans.sales import sold_line_rows
 from tendero.schemas import MONEY
 
 REPORT_DATE = dt.date(2024, 6, 1)
@@ -71,6 +78,9 @@ def rfm_scores(spark: SparkSession, tables: str, as_of: dt.date = REPORT_DATE) -
                       .cast("int").alias("rfm"))
 
 
+MEASURES = ("recency", "frequency", "spend", "avg_ticket", "basket_lines")
+
+
 def customer_features(spark: SparkSession, tables: str,
                       as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per client: recency, frequency, spend, average ticket and basket size."""
@@ -83,29 +93,57 @@ def customer_features(spark: SparkSession, tables: str,
         F.avg("n_lines").cast("double").alias("basket_lines"))
 
 
-def customer_segments(spark: SparkSession, tables: str, k: int = 5, seed: int = 42,
-                      as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Cluster clients into ``k`` segments (k-means on scaled log features).
+def basket_mix(spark: SparkSession, tables: str, families: int = 8) -> DataFrame:
+    """Per client: ``mix``, the shares of its spend on each of the largest product families.
 
-    Output: client_id, segment, and the features the segment was learnt from.
+    The shares follow the families' order by spend over all clients; what remains to 1
+    went to other families or names without one.
     """
+    spend = sold_line_rows(spark, tables).where(F.col("client.id").isNotNull()).groupBy(
+        F.col("client.id").alias("client_id"), "name").agg(F.sum("total").alias("t"))
+    known = family_by_name(current_catalog(spark, tables))
+    spend = spend.join(known, "name", "left").groupBy("client_id", "familia").agg(
+        F.sum("t").cast("double").alias("t")).checkpoint(eager=True)
+    largest = spend.where(F.col("familia").isNotNull()).groupBy("familia").agg(
+        F.sum("t").alias("t")).orderBy(F.desc("t"), "familia").limit(families).collect()
+    whole = F.sum(F.abs("t"))
+    shares = [F.coalesce(F.sum(F.when(F.col("familia") == row["familia"], F.col("t"))) /
+                         F.when(whole > 0, whole), F.lit(0.0)) for row in largest]
+    return spend.groupBy("client_id").agg(
+        F.array(*shares, *[F.lit(0.0)] * (families - len(shares))).alias("mix"))
+
+
+def segment_clients(features: DataFrame, k: int, seed: int) -> DataFrame:
+    """``features`` plus ``segment``: k-means on scaled log measures and spend shares."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import array_to_vector
 
-    feats = customer_features(spark, tables, as_of)
-    cols = ["recency", "frequency", "spend", "avg_ticket", "basket_lines"]
-    logged = feats.select("client_id", *cols, *[
-        F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"_l_{c}") for c in cols])
-    logged = logged.checkpoint(eager=True)
+    # Clients with net returns have negative spend; the logarithm keeps the sign.
+    known = features.withColumns({
+        **{f"_l_{c}": F.signum(c) * F.log1p(F.abs(c)) for c in MEASURES},
+        "_mix": array_to_vector("mix")}).checkpoint(eager=True)
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=[f"_l_{c}" for c in cols], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+        VectorAssembler(inputCols=[f"_l_{c}" for c in MEASURES], outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
+        VectorAssembler(inputCols=["_scaled", "_mix"], outputCol="_x"),
         KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed),
     ])
-    model = pipeline.fit(logged)
-    return model.transform(logged).select(
-        "client_id", F.col("segment").cast("int"), *cols)
+    found = pipeline.fit(known).transform(known)
+    return found.select(*features.columns, F.col("segment").cast("int"))
+
+
+def customer_segments(spark: SparkSession, tables: str, k: int = 5, seed: int = 42,
+                      as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Cluster clients into ``k`` segments by how often, how much and what they buy.
+
+    Output: client_id, segment, and the features the segment was learnt from.
+    """
+    features = customer_features(spark, tables, as_of).join(
+        basket_mix(spark, tables), "client_id", "left").withColumn(
+        "mix", F.coalesce("mix", F.array_repeat(F.lit(0.0), 8)))
+    return segment_clients(features, k, seed).select("client_id", "segment", *MEASURES, "mix")
 
 
 # Reference SQL (DuckDB) for the reports above; ranks with a plain window.

@@ -26,7 +26,12 @@ from tendero.plans.loads import store_purchase_lines, store_sales_lines
 from tendero.session import work_dir
 from tendero.sources import landed
 from tendero.sources.pages import check_usable, classify_pages, page_documents, source_totals
-from tendero.sources.stored import read_line_table, read_line_table_or_none
+from tendero.sources.stored import (
+    export_csv,
+    read_line_table,
+    read_line_table_or_none,
+    write_line_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,26 +44,35 @@ def _classified(pages: DataFrame, resource: str) -> DataFrame:
 
 
 def load_sales_increment(spark: SparkSession, pages: DataFrame, table: str,
-                         as_of: dt.date = RUN_DATE, lookback: int = LOOKBACK_DAYS) -> int:
+                         as_of: dt.date = RUN_DATE, lookback: int = LOOKBACK_DAYS,
+                         start: dt.date | None = None) -> int:
     """Append the lines of invoices new since the stored table's last id.
 
     New invoices have mark < id <= end, where mark is the largest stored
     doc_id and end the largest page invoice id dated on or after
-    ``as_of - lookback``; each is taken from its earliest page copy.  Returns
-    the number of lines appended (0 for an empty window).
+    ``as_of - lookback``; each is taken from its earliest page copy.  A first
+    load begins at the smallest id dated on or after ``start``, if given, and
+    creates the table even if there is nothing to load.  Returns the number of
+    lines appended (0 for an empty window).
     """
     classified = _classified(pages, "invoices")
     check_usable(classified, "invoices")
     docs = page_documents(classified, "invoices")
     stored = read_line_table_or_none(spark, table, schemas.SALES_LINES)
     mark = None if stored is None else stored.agg(F.max("doc_id")).collect()[0][0]
-    end = docs.where(F.col("date") >= F.date_sub(F.lit(as_of), lookback)).agg(
-        F.max("doc_id")).collect()[0][0]
+    first, end = docs.agg(
+        F.min(F.when(F.col("date") >= F.lit(start), F.col("doc_id"))),
+        F.max(F.when(F.col("date") >= F.date_sub(F.lit(as_of), lookback), F.col("doc_id")))
+    ).collect()[0]
+    if stored is None:
+        write_line_table(spark.createDataFrame([], schemas.SALES_LINES), table)
     if end is None:
         return 0
     window = docs.where(F.col("doc_id") <= end)
     if mark is not None:
         window = window.where(F.col("doc_id") > mark)
+    elif start is not None:
+        window = window.where(F.col("doc_id") >= first)
     lines = sales_line_rows(earliest_page_copy(slim_invoices(window)))
     return append_absent(spark, lines, table, schemas.SALES_LINES)
 
@@ -88,6 +102,14 @@ def sales_lines_increment(spark: SparkSession, tables: str) -> DataFrame:
     return read_line_table(spark, f"{out}/table", schemas.SALES_LINES)
 
 
+def sales_first_load(spark: SparkSession, tables: str,
+                     start: dt.date = dt.date(2024, 6, 10)) -> DataFrame:
+    """The sales line table that a first load creates, from invoices since ``start`` on."""
+    table = work_dir(spark, "sales_first_load")
+    load_sales_increment(spark, landed.read_pages(spark, tables), table, start=start)
+    return read_line_table(spark, table, schemas.SALES_LINES)
+
+
 def purchase_lines_increment(spark: SparkSession, tables: str) -> DataFrame:
     """The purchase line table after one incremental load from the page log."""
     out = work_dir(spark, "purchase_lines_increment")
@@ -105,6 +127,7 @@ def invoice_candidates(spark: SparkSession, tables: str, pages: DataFrame) -> Da
     """Every invoice version: landed table rows (src 0) and usable page documents (src 1)."""
     table_rows = landed.with_doc_id(slim_invoices(landed.read_invoices(spark, tables))).select(
         "*", F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("page_id"))
+    pages = pages.where(F.col("resource") == "invoices")
     page_rows = slim_invoices(page_documents(classify_pages(pages), "invoices")).withColumn(
         "src", F.lit(1))
     cols = [*[f.name for f in schemas.struct_of(schemas.INVOICE_FIELDS).fields],
@@ -116,6 +139,7 @@ def bill_candidates(spark: SparkSession, tables: str, pages: DataFrame) -> DataF
     """Every bill version: landed table rows (src 0) and usable page documents (src 1)."""
     table_rows = landed.with_doc_id(slim_bills(landed.read_bills(spark, tables))).select(
         "*", F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("page_id"))
+    pages = pages.where(F.col("resource") == "bills")
     page_rows = slim_bills(page_documents(classify_pages(pages), "bills")).withColumn(
         "src", F.lit(1))
     cols = [*[f.name for f in schemas.struct_of(schemas.BILL_FIELDS).fields],
@@ -241,6 +265,7 @@ def run_daily_refresh(spark: SparkSession, tables: str, out: str,
         report = cost_report(latest_copy(landed.read_products(spark, tables)), purchases)
         report = report.checkpoint(eager=True)
         report.write.mode("overwrite").parquet(f"{out}/product_cost_report")
+        export_csv(report, f"{out}/product_cost_report_csv", report.columns)
 
     steps = (("sales_lines", sales_step, schemas.SALES_LINES),
              ("purchase_lines", purchase_step, schemas.PURCHASE_LINES),

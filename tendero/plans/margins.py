@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.catalog import product_family
@@ -100,16 +100,75 @@ def family_by_name(catalog: DataFrame) -> DataFrame:
 
 def sales_by_family(spark: SparkSession, tables: str) -> DataFrame:
     """Per (month, catalog family): sold lines, units and revenue."""
-    lines = sold_line_rows(spark, tables)
+    # Lines are summed per name first, so a name's lines never meet in the join.
+    per_name = sold_line_rows(spark, tables).groupBy("name", month_of("date").alias("month")).agg(
+        F.count("*").alias("n"), F.sum("quantity").alias("q"), F.sum("total").alias("t"))
     fam = family_by_name(current_catalog(spark, tables))
-    j = lines.join(fam, "name", "left")
-    return j.groupBy(month_of("date").alias("month"), "familia").agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").cast(MONEY).alias("units"),
-        F.sum("total").cast(MONEY).alias("revenue"),
+    return per_name.join(fam, "name", "left").groupBy("month", "familia").agg(
+        F.sum("n").alias("lines"),
+        F.sum("q").cast(MONEY).alias("units"),
+        F.sum("t").cast(MONEY).alias("revenue"),
     )
 
 
+def ledger_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Per (kind, name, date): units ``q`` and amount ``t``.
+
+    ``kind`` is 'sale' for sold lines, 'cost' for bought lines that tell a unit cost and
+    'expense' for the bills' expense lines, which have no name here.
+    """
+    sales = sold_line_rows(spark, tables).select(
+        F.lit("sale").alias("kind"), "name", "date", F.col("quantity").alias("q"),
+        F.col("total").alias("t"))
+    told = F.filter("purchases.items", lambda x: (x["quantity"] > 0) & x["total"].isNotNull()
+                    & x["name"].isNotNull())
+    nothing = F.lit(None)
+    entries = F.concat(
+        F.coalesce(F.transform(told, lambda x: F.struct(
+            F.lit("cost").alias("kind"), x["name"].alias("name"), x["quantity"].alias("q"),
+            x["total"].alias("t"))), F.array()),
+        F.coalesce(F.transform("purchases.categories", lambda x: F.struct(
+            F.lit("expense").alias("kind"), nothing.cast("string").alias("name"),
+            nothing.cast(MONEY).alias("q"), x["total"].alias("t"))), F.array()))
+    spent = purchase_bills(spark, tables).select("date", F.explode(entries).alias("e")).select(
+        "e.kind", "e.name", "date", "e.q", "e.t")
+    return sales.unionByName(spent).groupBy("kind", "name", "date").agg(
+        F.sum("q").alias("q"), F.sum("t").alias("t"))
+
+
+def income_statement(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month: revenue, cost of the goods sold, gross profit, expenses and result.
+
+    A sold unit costs what the name cost on its latest bill date up to the sale, or on
+    its first bill date if it was sold earlier.  Both are found by a window over a name's
+    days, not its lines.  Names never bought cost nothing; ``uncosted_revenue`` is theirs.
+    """
+    days = ledger_days(spark, tables).withColumn("unit", F.when(
+        F.col("kind") == "cost", F.col("t").cast("double") / F.col("q").cast("double")))
+    in_order = Window.partitionBy("name").orderBy("date", F.col("kind") != "cost")
+    unit = F.coalesce(
+        F.last("unit", ignorenulls=True).over(
+            in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.first("unit", ignorenulls=True).over(
+            in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    priced = days.withColumn("unit", unit).where("kind != 'cost'")
+    sale = F.col("kind") == "sale"
+
+    def amount(which: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(which, F.col("t"))), F.lit(0)).cast(MONEY)
+
+    monthly = priced.groupBy(month_of("date").alias("month")).agg(
+        amount(sale).alias("revenue"),
+        F.coalesce(F.sum(F.when(sale, F.col("q").cast("double") * F.col("unit"))), F.lit(0.0))
+        .alias("cost_of_sales"),
+        amount(~sale).alias("expenses"),
+        amount(sale & F.col("unit").isNull()).alias("uncosted_revenue"))
+    gross = F.col("revenue").cast("double") - F.col("cost_of_sales")
+    return monthly.select(
+        "month", "revenue", "cost_of_sales", gross.alias("gross_profit"), "expenses",
+        (gross - F.col("expenses").cast("double")).alias("result"), "uncosted_revenue")
+
+
 def price_list_deviations(spark: SparkSession, tables: str,
                           start: dt.date = dt.date(2024, 5, 1),
                           end: dt.date = dt.date(2024, 5, 31),
@@ -177,6 +236,30 @@ SELECT strftime(s.date, '%Y-%m') AS month, f.familia, count(*) AS lines,
 FROM sold_lines s LEFT JOIN fam f ON f.name = s.l.name GROUP BY ALL
 """
 
+INCOME_STATEMENT_SQL = f"""
+WITH {DOCUMENT_VIEWS_SQL},
+s AS (SELECT date, l.name AS name, l.quantity AS q, l.total AS t FROM sold_lines),
+c AS (SELECT l.name AS name, date,
+             CAST(sum(l.total) AS DOUBLE) / CAST(sum(l.quantity) AS DOUBLE) AS unit
+      FROM bought_lines WHERE l.quantity > 0 AND l.total IS NOT NULL AND l.name IS NOT NULL
+      GROUP BY ALL),
+f AS (SELECT name, arg_min(unit, date) AS unit FROM c GROUP BY name),
+x AS (SELECT s.date, s.q, s.t, coalesce(c.unit, f.unit) AS unit
+      FROM s ASOF LEFT JOIN c ON s.name = c.name AND s.date >= c.date
+      LEFT JOIN f ON f.name = s.name),
+e AS (SELECT date, unnest(purchases.categories) AS l FROM cur_bill
+      WHERE type = 'bill' AND status <> 'void'),
+m AS (SELECT strftime(date, '%Y-%m') AS month, t AS r, coalesce(q * unit, 0) AS c, 0 AS e,
+             CASE WHEN unit IS NULL THEN t END AS u FROM x
+      UNION ALL SELECT strftime(date, '%Y-%m'), 0, 0, l.total, 0 FROM e),
+g AS (SELECT month, coalesce(sum(r), 0) AS r, sum(c) AS c, coalesce(sum(e), 0) AS e,
+             coalesce(sum(u), 0) AS u FROM m GROUP BY month)
+SELECT month, CAST(r AS DECIMAL(18,4)) AS revenue, c AS cost_of_sales, r - c AS gross_profit,
+       CAST(e AS DECIMAL(18,4)) AS expenses, r - c - e AS result,
+       CAST(u AS DECIMAL(18,4)) AS uncosted_revenue
+FROM g
+"""
+
 PRICE_LIST_DEVIATIONS_SQL = f"""
 WITH {DOCUMENT_VIEWS_SQL},
 lp AS (SELECT doc_id AS pid, [p.price for p in price if p.idPriceList = '1'][1] AS list_price

@@ -32,28 +32,25 @@ def basket_pairs(spark: SparkSession, tables: str, min_together: int = 5) -> Dat
     return basket_pair_stats(baskets, min_together)
 
 
-def _pairs_after_each_position(shapes: DataFrame, spread: bool) -> DataFrame:
+def _pairs_after_each_position(shapes: DataFrame) -> DataFrame:
     """(w, a, z) for every a before z in each sorted basket ``b`` of weight ``w``.
 
-    Each position emits only the names after it, so no row ever holds more
-    than one basket's names; with ``spread`` the positions are shuffled first,
-    so one large basket's pairs are formed by many tasks.
+    Each position takes only the names after it along, and the positions are dealt out
+    before pairs are formed, so one large basket's pairs are formed by many tasks.
     """
     pos = shapes.select("w", "b", F.posexplode("b").alias("i", "a"))
-    if spread:
-        pos = pos.repartition(F.xxhash64("b", "i"))
-    return pos.select("w", "a", F.explode(F.slice("b", F.col("i") + 2, F.size("b"))).alias("z"))
+    rest = pos.select("w", "a", F.slice("b", F.col("i") + 2, F.size("b")).alias("rest"))
+    return rest.where(F.size("rest") > 0).repartition(F.xxhash64("a", "rest")).select(
+        "w", "a", F.explode("rest").alias("z"))
 
 
-def basket_pair_stats(baskets: DataFrame, min_together: int = 5,
-                      large_basket: int = 64) -> DataFrame:
+def basket_pair_stats(baskets: DataFrame, min_together: int = 5) -> DataFrame:
     """Support, confidence and lift of name pairs over baskets (column ``b``,
     an array of distinct non-null names).
 
     Apriori's pair level: a pair can reach the threshold only if both names
     do, so baskets keep only such names.  Identical baskets are then counted
-    once with a weight, and pair counts are combined map-side.  Baskets of
-    ``large_basket`` names or more form their pairs spread over tasks.
+    once with a weight, and pair counts are combined map-side.
     """
     baskets = baskets.where(F.size("b") > 0).checkpoint(eager=True)
     n = baskets.count()
@@ -65,9 +62,7 @@ def basket_pair_stats(baskets: DataFrame, min_together: int = 5,
         "_bid", F.explode("b").alias("name")).join(frequent.select("name"), "name", "left_semi")
     shapes = kept.groupBy("_bid").agg(F.array_sort(F.collect_list("name")).alias("b")).where(
         F.size("b") >= 2).groupBy("b").agg(F.count("*").alias("w"))
-    pairs = _pairs_after_each_position(shapes.where(F.size("b") < large_basket), False).unionByName(
-        _pairs_after_each_position(shapes.where(F.size("b") >= large_basket), True))
-    together = pairs.groupBy(F.col("a").alias("name_a"), F.col("z").alias("name_b")).agg(
+    together = _pairs_after_each_position(shapes).groupBy(F.col("a").alias("name_a"), F.col("z").alias("name_b")).agg(
         F.sum("w").alias("together")).where(F.col("together") >= min_together)
     a = frequent.select(F.col("name").alias("name_a"), F.col("c").alias("ca"))
     b = frequent.select(F.col("name").alias("name_b"), F.col("c").alias("cb"))

@@ -109,12 +109,14 @@ def unknown_products(spark: SparkSession, tables: str) -> DataFrame:
                                                     "doc_id", "date")
     lines = sold.unionByName(bought).where(F.col("name").isNotNull()).withColumnRenamed(
         "name", "nombre")
-    unknown = lines.join(catalog_names(spark, tables), "nombre", "left_anti")
-    per_doc = unknown.groupBy("side", "nombre", "doc_id").agg(
+    per_doc = lines.groupBy("side", "nombre", "doc_id").agg(
         F.count("*").alias("n"), F.min("date").alias("date"))
-    return per_doc.groupBy("side", "nombre").agg(
+    per_name = per_doc.groupBy("side", "nombre").agg(
         F.sum("n").cast("bigint").alias("lines"), F.count("*").alias("documents"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    # Joined last: one row per name meets the catalog, however often it was sold.
+    return per_name.join(catalog_names(spark, tables), "nombre", "left_anti").select(
+        "side", "nombre", "lines", "documents", "first_date", "last_date")
 
 
 def normal_name(names: F.Column) -> F.Column:

@@ -20,6 +20,8 @@ Options:
 ``first_page_id``  page_id of the first page of this run (default 0);
 ``headers``        JSON object of request headers, such as authorisation;
 ``retries``        extra attempts after a failed request (default 2);
+``wait``           seconds before the first extra attempt (default 2), doubled for
+                   each further one;
 ``timeout``        seconds per request (default 60).
 """
 
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -70,6 +73,7 @@ class ApiPageReader(DataSourceReader):
         self.first_page_id = int(options.get("first_page_id", 0))
         self.headers = json.loads(options.get("headers", "{}"))
         self.retries = int(options.get("retries", 2))
+        self.wait = float(options.get("wait", 2))
         self.timeout = float(options.get("timeout", 60))
         self.total = options.get("total")
         self.probe_template = options.get("probe_template")
@@ -96,6 +100,8 @@ class ApiPageReader(DataSourceReader):
             url = self.template.format(resource=self.resource, start=start,
                                        limit=self.page_size)
             for attempt in range(self.retries + 1):
+                if attempt:
+                    time.sleep(self.wait * 2 ** (attempt - 1))
                 fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 status, body = _fetch(url, self.headers, self.timeout)
                 # Page ids stay unique across retries: attempt a of page p.

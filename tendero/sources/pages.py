@@ -88,15 +88,19 @@ def quarantined(classified: DataFrame) -> DataFrame:
         F.coalesce(F.col("recovered"), F.lit(False)).alias("recovered"))
 
 
-def check_usable(classified: DataFrame, resource: str) -> None:
-    """Fail when a status-200 page of ``resource`` holds no usable documents and was not retried.
+def broken_pages(classified: DataFrame) -> DataFrame:
+    """Status-200 pages without usable documents that no retry on the same date made good.
 
     Blank bodies are allowed.  A page cut off or garbled in transit that a retry
-    in the same run fetched correctly loses nothing, so it does not fail the
-    run; any other such page would silently drop documents, so it does.
+    fetched correctly loses nothing; any other such page would silently drop documents.
     """
-    bad = quarantined(classified.where(F.col("resource") == resource)).where(
+    return quarantined(classified).where(
         (F.col("http_status") == 200) & (F.col("reason") != "blank") & ~F.col("recovered"))
+
+
+def check_usable(classified: DataFrame, resource: str) -> None:
+    """Fail the load of ``resource`` if one of its pages is broken."""
+    bad = broken_pages(classified.where(F.col("resource") == resource))
     first = bad.select("page_id", "reason").limit(1).collect()
     if first:
         raise ValueError(

@@ -23,7 +23,7 @@ def test_pages_are_read_in_parallel_with_retries(spark, tmp_path):
     template = f"file://{pages}/{{resource}}-{{start}}.json"
     rows = read_api_pages(spark, url_template=template, resource="items",
                           probe_template=f"file://{pages}/{{resource}}-probe.json",
-                          pages_per_partition=2, retries=1, first_page_id=1000)
+                          pages_per_partition=2, retries=1, wait=0.01, first_page_id=1000)
     assert rows.rdd.getNumPartitions() == 2
     got = {(r["start"], r["page_id"]): r for r in rows.collect()}
     assert sorted(got) == [(0, 1000), (30, 1002), (60, 1004), (90, 1006), (90, 1007)]

@@ -106,20 +106,3 @@ def test_stock_guard(spark):
     got = [r[0] for r in df.select(stock_on_hand("inventory")).collect()]
     assert got == [None, None, D("2.5"), None]
     assert df.select(F.lit(1)).count() == 4
-
-
-def test_service_items_added_once(spark):
-    from tendero.plans.costs import with_service_items
-
-    lines = purchase_line_rows(spark.createDataFrame(BILLS, BILL_DDL))
-    report = cost_report(spark.createDataFrame(ITEMS, ITEM_DDL), lines)
-    # A report that already holds one service name keeps its computed row for it.
-    held = report.unionByName(report.where(F.col("nombre") == "CABLE").withColumn(
-        "nombre", F.lit("SERVICIO TECNICO")))
-    got = {r["nombre"]: r for r in with_service_items(spark, held).collect()}
-    assert len(got) == 5
-    assert got["SERVICIO TECNICO"]["familia"] in ("ACCESORIOS", "REDES")
-    consola = got["SERVICIO TECNICO CONSOLA"]
-    assert tuple(consola) == ("SERVICIO TECNICO CONSOLA", D(0), "SERVICIOS",
-                              dt.date(2023, 1, 2), "NANO", None, 0, None)
-    assert with_service_items(spark, held).count() == held.count() + 2
