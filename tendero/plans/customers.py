@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.labels import month_of
 from tendero.operators.ordering import value_positions
+from tendero.operators.spread import join_spread
 from tendero.plans.documents import (
     DOCUMENT_VIEWS_SQL,
     array_count,
@@ -54,7 +55,8 @@ def rfm_scores(spark: SparkSession, tables: str, as_of: dt.date = REPORT_DATE) -
     Ranks come from a distributed positions operator rather than a window
     over all clients, which would run in a single task.  The three measures
     are stacked as (measure, value) rows, so one range-partitioned pass ranks
-    all of them; values are exact decimals, so ties stay ties.
+    all of them; values are exact decimals, so ties stay ties.  Clients that
+    share a common value, such as one purchase, are dealt out in the join.
     """
     inv = _client_invoices(spark, tables)
     clients = inv.groupBy("client_id").agg(
@@ -66,11 +68,12 @@ def rfm_scores(spark: SparkSession, tables: str, as_of: dt.date = REPORT_DATE) -
                  (-F.col(value) if desc else F.col(value)).cast("decimal(38,4)").alias("_v"))
         for value, desc, name in _RFM])).alias("m")).select("client_id", "m.measure", "m._v")
     pos = value_positions(stacked, ["measure"], "_v")
-    scored = pos.select("measure", "_v", (F.lit(1) + F.floor(F.lit(5) * F.col("below") / F.col("n")))
-                        .cast("int").alias("score"))
-    per_client = stacked.join(scored, ["measure", "_v"], "inner").groupBy("client_id").agg(*[
-        F.max(F.when(F.col("measure") == name, F.col("score"))).alias(name)
-        for _, _, name in _RFM])
+    fifth = F.lit(1) + F.floor(F.lit(5) * F.col("below") / F.col("n"))
+    scored = pos.select("measure", "_v", "c", fifth.cast("int").alias("score")).checkpoint(
+        eager=True)
+    per_client = join_spread(stacked, scored, ["measure", "_v"], "c", "client_id").groupBy(
+        "client_id").agg(*[F.max(F.when(F.col("measure") == name, F.col("score"))).alias(name)
+                           for _, _, name in _RFM])
     out = clients.join(per_client, "client_id", "inner")
     return out.select("client_id", "recency", "frequency", "monetary", "r_score", "f_score",
                       "m_score",

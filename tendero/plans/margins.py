@@ -169,21 +169,31 @@ def income_statement(spark: SparkSession, tables: str) -> DataFrame:
         (gross - F.col("expenses").cast("double")).alias("result"), "uncosted_revenue")
 
 
+HOT_SHARES = 16
+
+
 def price_list_deviations(spark: SparkSession, tables: str,
                           start: dt.date = dt.date(2024, 5, 1),
                           end: dt.date = dt.date(2024, 5, 31),
                           price_list: str = "1", tolerance: float = 0.10) -> DataFrame:
-    """Sold lines in [start, end] priced more than ``tolerance`` away from the list price."""
+    """Sold lines in [start, end] priced more than ``tolerance`` away from the list price.
+
+    Each list price is there ``HOT_SHARES`` times, so that many tasks share the lines of
+    a product that sells much.
+    """
     lines = sold_line_rows(spark, tables).where(
         F.col("date").between(F.lit(start), F.lit(end))
         & F.col("product_id").isNotNull() & F.col("price").isNotNull())
-    lines = lines.withColumn("pid", integer_id("product_id"))
+    lines = lines.withColumns({
+        "pid": integer_id("product_id"),
+        "_share": F.pmod(F.xxhash64("doc_id"), F.lit(HOT_SHARES)).cast("int")})
     list_prices = current_catalog(spark, tables).select(
         integer_id("id").alias("pid"),
         F.get(F.filter("price", lambda p: p.getField("idPriceList") == F.lit(price_list)), 0)
         .getField("price").alias("list_price"),
     ).where(F.col("list_price").isNotNull())
-    j = lines.join(list_prices, "pid", "inner")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(HOT_SHARES - 1)))
+    j = lines.join(list_prices.withColumn("_share", shares), ["pid", "_share"], "inner")
     deviation = (F.col("price") - F.col("list_price")).cast("double") / F.when(
         F.col("list_price") != 0, F.col("list_price")).cast("double")
     return j.select(

@@ -12,6 +12,7 @@ from tendero.functions.catalog import custom_field_by_id
 from tendero.functions.money import quotient
 from tendero.operators.components import link_components
 from tendero.operators.ordering import group_median, value_positions
+from tendero.operators.spread import join_spread
 from tendero.plans.documents import (
     DOCUMENT_VIEWS_SQL,
     bill_rows,
@@ -81,17 +82,18 @@ def price_anomalies(spark: SparkSession, tables: str, min_lines: int = 5,
 
     Medians are exact and computed with distributed order statistics, so a
     name holding a large share of all lines is split across range partitions
-    instead of being gathered into one task.
+    instead of being gathered into one task, and dealt out again in the joins.
     """
     lines = _costed_lines(spark, tables).select(
         "doc_id", "line_no", F.col("name").alias("nombre"),
         quotient("total", "quantity").alias("unit")).checkpoint(eager=True)
     med = group_median(lines, ["nombre"], "unit").where(F.col("n") >= min_lines).select(
-        "nombre", F.col("median").alias("med"))
-    dev = lines.join(med, "nombre", "inner").withColumn(
+        "nombre", "n", F.col("median").alias("med")).checkpoint(eager=True)
+    dev = join_spread(lines, med, ["nombre"], "n", "doc_id").where("med is not null").withColumn(
         "dev", F.abs(F.col("unit") - F.col("med"))).checkpoint(eager=True)
-    mad = group_median(dev, ["nombre"], "dev").select("nombre", F.col("median").alias("mad"))
-    j = dev.join(mad, "nombre", "inner")
+    mad = group_median(dev, ["nombre"], "dev").select(
+        "nombre", "n", F.col("median").alias("mad")).checkpoint(eager=True)
+    j = join_spread(dev, mad, ["nombre"], "n", "doc_id")
     flagged = ((F.col("mad") > 0) & (F.col("dev") > k * F.col("mad"))) | (
         (F.col("mad") == 0) & (F.col("dev") > flat_share * F.col("med")))
     return j.where(flagged).select(

@@ -14,6 +14,7 @@ import pytest
 
 from oracle import duckdb_result
 from tendero.operators.components import link_components
+from tendero.operators.spread import join_spread
 from tendero.plans import customers, mining, purchasing, sales
 from tendero.plans.documents import DOCUMENT_VIEWS_SQL
 
@@ -35,6 +36,16 @@ def _union_find(edges):
     return {x: find(x) for x in parent}
 
 
+def test_hot_keys_find_their_values_in_a_spread_join(spark):
+    # Made-up rows: key 0 holds a third of them, keys from 90 on are in no lookup.
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 100) as key")
+    lookup = rows.where("key < 90").groupBy("key").count().selectExpr(
+        "key", "count as weight", "key * 2 as double").checkpoint()
+    got = join_spread(rows, lookup, ["key"], "weight", "id", hot_keys=20).collect()
+    assert sorted(r["id"] for r in got) == list(range(3000))
+    assert all(r["double"] == (r["key"] * 2 if r["key"] < 90 else None) for r in got)
+
+
 def test_link_components_long_chain_and_odd_rows(spark):
     # Made-up links: a 300-node chain whose smallest id sits at the far end,
     # plus a duplicate edge, null ends and a lone node.
