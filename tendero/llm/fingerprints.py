@@ -78,19 +78,21 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id",
-              rows_per_bucket: int = 2000) -> DataFrame:
+              rows_per_bucket: int = 2000, most_buckets: int = 10_000) -> DataFrame:
     """``docs`` plus ``next_*`` for each of ``columns``: its value in the next document.
 
     Documents follow each other by descending id, and the first follows the last.  Ids
     are cut into ranges of about ``rows_per_bucket`` rows, each ordered on its own;
-    the first document of a range is also lent to the range before it.  Rows that
+    the first document of a range is also lent to the range before it.  There are at
+    most ``most_buckets`` ranges (larger ones in a larger table), so that the list of
+    first documents, which is broadcast, stays small.  Rows that
     repeat an id follow each other in the order of ``columns``; rows without an id
     come last.
     """
     key = F.coalesce(F.col(id_column), F.lit(-(1 << 63)))
     keyed = docs.withColumns({"_key": key, "_value": key.cast("double")})
     rows = docs.count()
-    parts = max(1, -(-rows // rows_per_bucket))
+    parts = min(most_buckets, max(1, -(-rows // rows_per_bucket)))
     cuts = (keyed.select("_value").stat.approxQuantile(
         "_value", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else [])
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]

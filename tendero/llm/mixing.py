@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendero.llm.common import join_spread, stored, text_or_empty
+from tendero.llm.common import stored, text_or_empty
+from tendero.operators.spread import join_spread
 
 #: Bytes of text that make up a token on average, for estimates before tokenizing.
 BYTES_PER_TOKEN = 4
@@ -38,9 +39,8 @@ def tempered_shares(cells: DataFrame, margin: str, temperature: float) -> DataFr
     """Target shares in proportion to tokens ** temperature: below 1 lifts small values."""
     total = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
     raised = total.select(margin, F.pow("tokens", F.lit(temperature)).alias("raised"))
-    norm = raised.agg(F.sum("raised").alias("norm"))
-    return raised.join(F.broadcast(norm)).select(margin, (F.col("raised") / F.col("norm"))
-                                                 .alias("share"))
+    norm = raised.agg(F.sum("raised")).first()[0] or 1.0
+    return raised.select(margin, (F.col("raised") / F.lit(norm)).alias("share"))
 
 
 def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.002,

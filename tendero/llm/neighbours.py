@@ -112,24 +112,27 @@ def fit_router(vectors: np.ndarray, parts: int, recall: float = 0.97, degree: in
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id",
-            vector_column: str = "embedding", sample: int = 4096, part_rows: int = 1000,
-            part_sample: int = 512, block: int = 32_768) -> DataFrame:
+            vector_column: str = "embedding", least_sample: int = 4096,
+            most_sample: int = 32_768, part_rows: int = 1000, part_sample: int = 512,
+            block: int = 32_768) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, id, ``score``.
 
     Nearest means the largest inner product in double precision, ties to the smaller
     id.  A query's own id is no candidate.  Vectors that are null, zero or hold null
     or non-finite components are left out, and so are rows without an id.  Of rows
     that repeat an id, the smallest vector counts.  The classifier is fitted on about
-    ``sample`` vectors; all are indexed.  Each part has at least ``part_rows`` rows and
+    a tenth of the vectors, but no fewer than ``least_sample`` and no more than
+    ``most_sample``; all are indexed.  Each part has at least ``part_rows`` rows and
     ``part_sample`` sampled vectors on average, so the classifier knows it well and
-    few lists of candidates have to be merged for a query; a larger sample allows more
-    parts.
+    few lists of candidates have to be merged for a query.  The parts grow in number
+    with the sample: a query in a large table sees a smaller share of it.
     """
     rows = stored(vectors.where(usable(vector_column) & F.col(id_column).isNotNull())
                   .groupBy(F.col(id_column).alias("id"))
                   .agg(F.min(F.col(vector_column).cast("array<double>")).alias("vector"),
                        F.max(is_query).alias("asks")), "vectors")
     n = rows.count()
+    sample = min(most_sample, max(least_sample, n // 10))
     share = min(1.0, sample / max(1, n))
     known = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select(
         "vector").toPandas()["vector"]
