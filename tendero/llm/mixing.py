@@ -2,13 +2,15 @@
 
 Token counts are summed per cell (source, language, topic).  Iterative proportional
 fitting then rakes the cells' weights to one set of target shares after another until
-all hold at once.  A document is kept with a probability in proportion to its cell's
-weight, decided by a hash of the document, so that a rerun keeps the same ones.
+all hold at once.  A weight is the probability with which a document of the cell is kept,
+decided by a hash of the document, so that a rerun keeps the same ones.  The weights keep
+a stated share of all tokens: cells too small for their target are kept whole, and the
+others are raked around them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from tendero.llm.common import stored, text_or_empty
 from tendero.operators.spread import join_spread
 
+log = logging.getLogger(__name__)
+
 #: Bytes of text that make up a token on average, for estimates before tokenizing.
 BYTES_PER_TOKEN = 4
 
@@ -43,12 +47,43 @@ def tempered_shares(cells: DataFrame, margin: str, temperature: float) -> DataFr
     return raised.select(margin, (F.col("raised") / F.lit(norm)).alias("share"))
 
 
+def reachable_shares(cells: DataFrame, margin: str, wanted: DataFrame,
+                     keep_share: float) -> DataFrame:
+    """``wanted`` shares of the ``keep_share`` of all tokens, none above what there is.
+
+    What values with too few tokens fall short of goes to the others in proportion.
+    """
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
+    room = F.sum("tokens") / F.lit(keep_share * total)
+    shares = stored(cells.groupBy(margin).agg(room.alias("room")).join(wanted, margin),
+                    "mixing-shares")
+    level = 1.0
+    while True:  # each round finds more values that are kept whole, or ends
+        whole = F.col("room") <= F.col("share") * level
+        taken, left = shares.agg(F.sum(F.when(whole, F.col("room"))),
+                                 F.sum(F.when(~whole, F.col("share")))).first()
+        raised = (1 - (taken or 0.0)) / left if left else level
+        if raised <= level * (1 + 1e-9):
+            return shares.select(margin, F.least("room", F.col("share") * level).alias("share"))
+        level = raised
+
+
+def shortfall(weights: DataFrame, margin: str, wanted: DataFrame) -> float:
+    """The part of the kept tokens by which values of ``margin`` miss their ``wanted`` shares."""
+    kept = weights.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("weight")).alias("kept"))
+    total = kept.agg(F.sum("kept")).first()[0] or 1.0
+    missing = F.greatest(F.lit(0.0), F.col("share") - F.col("kept") / F.lit(total))
+    return kept.join(wanted, margin).agg(F.sum(missing)).first()[0] or 0.0
+
+
 def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.002,
-                  max_rounds: int = 20) -> DataFrame:
+                  max_rounds: int = 20, keep_share: float = 1.0,
+                  most: float = float("inf")) -> DataFrame:
     """``cells`` plus ``weight``, by which to multiply tokens so that all margins fit.
 
     ``targets`` maps a column of ``cells`` to a table of its values and their
-    ``share``.  Values without a target get weight 0.  The rounds end once no margin is
+    ``share`` of the tokens kept, which are ``keep_share`` of all.  No weight exceeds
+    ``most``.  Values without a target get weight 0.  The rounds end once no margin is
     further than ``tolerance`` (a share of all tokens) from its target.  Targets that
     contradict each other have no exact solution; the weights after ``max_rounds``
     then stand.
@@ -57,15 +92,15 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: fl
     for margin, shares in targets.items():
         fitted = fitted.join(shares.withColumnRenamed("share", f"_to_{margin}"), margin, "left")
     fitted = stored(fitted.fillna(0.0, [f"_to_{m}" for m in targets]), "mixing-cells")
-    total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 0) * keep_share
     for _ in range(max_rounds):
         fitted = fitted.withColumn("_gap", F.lit(0.0))
         for margin in targets:
             goal = F.col(f"_to_{margin}") * total
             fitted = fitted.withColumn("_now", F.sum(F.col("tokens") * F.col("weight")).over(
                 Window.partitionBy(margin))).withColumns({
-                    "weight": F.when(F.col("_now") > 0, F.col("weight") * goal / F.col("_now"))
-                    .otherwise(0.0),
+                    "weight": F.when(F.col("_now") > 0, F.least(
+                        F.lit(most), F.col("weight") * goal / F.col("_now"))).otherwise(0.0),
                     "_gap": F.greatest("_gap", F.abs(F.col("_now") - goal))})
         fitted = stored(fitted.drop("_now"), "mixing-cells")
         if (fitted.agg(F.max("_gap")).first()[0] or 0.0) <= tolerance * total:
@@ -74,12 +109,15 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: fl
 
 
 def mix_to_targets(docs: DataFrame, temperatures: dict[str, float], seed: int = 17,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text",
+                   keep_share: float = 0.7) -> DataFrame:
     """``docs`` plus ``topic``, ``tokens``, ``keep_probability`` and ``kept``.
 
     ``temperatures`` gives, for each margin (columns of ``docs``, or ``topic``), the
-    power to which its natural token shares are raised to get the target shares.  The
-    cell that is rarest against its target is kept whole, all others in proportion.
+    power to which its natural token shares are raised to get the target shares.  About
+    ``keep_share`` of all tokens are kept; the more, the more cells are too small for
+    their target.  Those are kept whole.  The log tells how much is kept and by how much
+    each margin misses its targets.
     A null source, language or topic is a value of its own (an empty string).  Rows
     that repeat id and text are kept or left together.  Existing columns with the
     names of the new ones are replaced.
@@ -91,13 +129,19 @@ def mix_to_targets(docs: DataFrame, temperatures: dict[str, float], seed: int =
     known = known.withColumns(keys)
     cells = stored(known.groupBy(*keys).agg(
         F.sum("tokens").alias("tokens"), F.count("*").alias("documents")), "mixing-margins")
-    targets = {f"_cell_{m}": tempered_shares(cells, f"_cell_{m}", t)
-               for m, t in temperatures.items()}
-    weights = raked_weights(cells, targets)
-    most = weights.agg(F.max("weight")).first()[0] or 1.0
-    chances = stored(weights.select(
-        *keys, "documents", (F.col("weight") / F.lit(most)).alias("keep_probability")),
-        "mixing-probabilities")
+    wanted = {f"_cell_{m}": tempered_shares(cells, f"_cell_{m}", t)
+              for m, t in temperatures.items()}
+    weights = raked_weights(cells, {m: reachable_shares(cells, m, shares, keep_share)
+                                    for m, shares in wanted.items()},
+                            keep_share=keep_share, most=1.0)
+    kept = weights.agg(*[F.sum(F.col(c) * F.col("weight")) / F.sum(c)
+                         for c in ("tokens", "documents")]).first()
+    log.info("mix keeps %.1f %% of tokens, %.1f %% of documents; short of targets by %s",
+             *[100 * (share or 0.0) for share in kept],
+             {m: round(shortfall(weights, f"_cell_{m}", wanted[f"_cell_{m}"]), 4)
+              for m in margins})
+    chances = stored(weights.select(*keys, "documents", F.col("weight").alias("keep_probability")),
+                     "mixing-probabilities")
     draw = F.pmod(F.xxhash64(F.lit(seed), id_column, text_column), F.lit(1 << 30)) / (1 << 30)
     known = known.drop("keep_probability", "kept").withColumn("_draw", draw)
     return (join_spread(known, chances, list(keys), "documents", "_draw")

@@ -134,6 +134,19 @@ def test_mix_reaches_its_targets(spark, docs):
     assert len({r["kept"] for r in mixed if r["doc_id"] == 22}) == 1
 
 
+def test_a_rare_cell_does_not_thin_out_the_mix(spark):
+    rows = [(i, prose(i), "en" if i % 4 else "fr", "ab"[i % 3 == 0], 0) for i in range(600)]
+    rare = [(600, prose(600), "is", "c", 0)]
+    mixed = mixing.mix_to_targets(spark.createDataFrame(rows + rare, DOCS),
+                                  {"source": 0.7, "lang": 0.7}).collect()
+    tokens = sum(r["tokens"] for r in mixed)
+    assert sum(r["tokens"] * r["keep_probability"] for r in mixed) / tokens == pytest.approx(
+        0.7, abs=0.01)
+    assert [r["keep_probability"] for r in mixed if r["doc_id"] == 600] == [pytest.approx(1)]
+    french = sum(r["tokens"] * r["keep_probability"] for r in mixed if r["lang"] == "fr")
+    assert 0.3 < french / (0.7 * tokens) < 0.34  # a quarter of all tokens, lifted
+
+
 def test_fingerprints_recognise_edits(docs):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
