@@ -7,7 +7,7 @@ that a stage can be run again by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.llm import jobs, line_dedup, mixing, packing, simhash, toxicity
@@ -27,17 +27,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+    """The row with the smallest id of each group of near duplicates.
 
-    A row that repeats that id is left out, too.
+    Rows are told apart by a key of their own, since ids can be missing or shared by
+    different texts.  A row without an id is kept only if no row of its group has one.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]))
-    repeats = Window.partitionBy("_first").orderBy(F.xxhash64("text"))
-    return kept.withColumn("_copy", F.row_number().over(repeats)).where("_copy = 1").select(
-        docs.columns)
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicate_groups(keyed.select(place.alias("place"), "text"),
+                                           id_column="place")
+    first = groups.where("place = component_id").select("place._row")
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -101,6 +101,15 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert simhash.near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_different_texts_without_an_id_of_their_own_stay(spark):
+    rows = [(None, prose(i, 90)) for i in range(6)] + [(7, prose(i, 90)) for i in range(4, 9)]
+    rows += [(8, prose(8, 90)), (None, prose(0, 90))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    want = [(None if i < 4 else 7, prose(i, 90)) for i in range(9)]
+    assert Counter(map(tuple, kept)) == Counter(want)
+
+
 def test_large_buckets_are_searched_in_blocks(spark):
     pick = random.Random(3)
     values = {pick.getrandbits(30) for _ in range(60)}
