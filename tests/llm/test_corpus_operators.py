@@ -257,6 +257,20 @@ def test_known_context_makes_a_text_likelier(spark):
     assert np.mean([r["score"] > r["base_score"] for r in held]) > 0.9
 
 
+def test_every_training_text_moves_the_weights(spark):
+    # Made-up texts of two words each: a text's second word is the only one in its context.
+    rows = [(i, f"first{i} second{i}") for i in range(40)]
+    classes = maxent.WordClasses()
+    shares = np.full(maxent.CLASSES, 1 / maxent.CLASSES)
+    weights = maxent.train_classifier(spark.createDataFrame(rows, "id long, text string"),
+                                      classes, shares)
+    untouched = np.log(1 / maxent.CLASSES) / (len(maxent.SKIPS) + 1)
+    for _, text in rows:
+        hashes = np.array([maxent.xxhash.xxh32_intdigest(w) for w in maxent.words_of(text)])
+        own = maxent.features(hashes, np.arange(3))[1, 0]  # the word before "second"
+        assert not np.allclose(weights[own], untouched)
+
+
 def test_neighbours_recall(spark):
     random_state = np.random.default_rng(1)
     centres = random_state.normal(size=(12, 16))
