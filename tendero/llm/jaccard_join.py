@@ -9,10 +9,10 @@ the bit count bounds the overlap from above; only pairs that pass have their sor
 intersected.
 
 Groups of copies are not expanded into pairs.  Equal sets are one set from the start, and
-in the first two rounds each set is compared with ``tries`` others at most, which joins
-most groups.
-Only tiles that then still hold sets from different groups are searched throughout, block
-by block, for links between those groups.
+a set is first compared with a few others that it meets in most tiles, then with the one
+in each tile that its bitmap is closest to.  That joins nearly all groups.  Only tiles that
+still hold sets from different groups are searched throughout, block by block, for links
+between those groups.
 
 Shingles, and whole sets, are told apart by 64-bit hashes.
 """
@@ -103,8 +103,8 @@ def tile_keys(hashes: np.ndarray, percent: int = 85) -> np.ndarray:
 
 
 def parity_bitmap(hashes: np.ndarray) -> bytes:
-    """One bit for each hash at least: whether an odd number of hashes falls on it."""
-    width = 1 << max(6, int(len(hashes) - 1).bit_length())
+    """Two bits for each hash at least: whether an odd number of hashes falls on it."""
+    width = 2 << max(5, int(len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -206,15 +206,16 @@ def _nearest(tiles: DataFrame, tries: int) -> DataFrame:
         F.col("_place") <= tries).select("a", "b")
 
 
-def _across(tiles: DataFrame, percent: int, block: int) -> DataFrame:
+def _across(tiles: DataFrame, percent: int, block: int, closest: bool) -> DataFrame:
     """Pairs (a, b) from different groups (``label``) that meet in a tile and may link.
 
-    ``tiles`` has a row per ``tile`` and ``node``.  Large tiles are cut into blocks, and
-    each pair of blocks is a task's row of its own.
+    With ``closest``, only one for each set of a tile.  ``tiles`` has a row per ``tile``
+    and ``node``.  Large tiles are cut into blocks, and each pair of blocks is a task's row
+    of its own.
     """
     @F.pandas_udf("array<struct<a:long,b:long>>")
     def crossing(members: pd.Series) -> pd.Series:
-        return pd.Series([[{"a": a, "b": b} for a, b in _crossing(m, percent)]
+        return pd.Series([[{"a": a, "b": b} for a, b in _crossing(m, percent, closest)]
                           for m in members], dtype="object")
 
     counted = tiles.groupBy("tile").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -227,17 +228,23 @@ def _across(tiles: DataFrame, percent: int, block: int) -> DataFrame:
     return groups.select(F.explode(crossing("members")).alias("pair")).select("pair.*").distinct()
 
 
-def _crossing(members: list, percent: int) -> Iterator[tuple[int, int]]:
+def _crossing(members: list, percent: int, closest: bool) -> Iterator[tuple[int, int]]:
     """Pairs of ``members`` with different labels that their bitmaps let pass."""
     nodes, labels, sizes = (np.array([m[c] for m in members], np.int64)
                             for c in ("node", "label", "size"))
     maps = [np.frombuffer(m["bitmap"], "<u8")[None] for m in members]
     narrow = min(m.shape[1] for m in maps)  # sizes in a tile differ little
     maps = np.concatenate([_fold(m, narrow) for m in maps])
-    for i in range(len(nodes) - 1):
-        rest = i + 1 + np.flatnonzero(labels[i + 1:] != labels[i])
+    for i in range(len(nodes)):
+        rest = np.flatnonzero(labels != labels[i])
+        if not closest:
+            rest = rest[rest > i]  # each pair once
         differing = np.bitwise_count(maps[rest] ^ maps[i]).sum(axis=1, dtype=np.int64)
-        for j in rest[may_link(sizes[i], sizes[rest], differing, percent)]:
+        near = may_link(sizes[i], sizes[rest], differing, percent)
+        rest, apart = rest[near], differing[near] / (sizes[rest[near]] + sizes[i])
+        if closest and len(rest):
+            rest = rest[[np.argmin(apart)]]
+        for j in rest:
             yield min(int(nodes[i]), int(nodes[j])), max(int(nodes[i]), int(nodes[j]))
 
 
@@ -266,15 +273,18 @@ def similar_documents(docs: DataFrame, percent: int = 85, words: int = 4, tries:
     shared = members.groupBy("tile").agg(F.min("node").alias("_low"), F.max("node").alias("_high"))
     tiles = stored(members.join(shared.where("_low < _high").select("tile"), "tile").distinct(),
                    "shared-tiles")
+    across = partial(_across, percent=percent, block=block)
+    searches = [partial(_nearest, tries=tries), partial(across, closest=True),
+                partial(across, closest=False)]
     links = labels = None
-    for compare in [*[partial(_nearest, tries=tries)] * 2, partial(_across, percent=percent, block=block)]:
+    for search in searches:
         named = tiles.withColumn("label", F.col("node")) if labels is None else tiles.join(
             labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         open_tiles = named.groupBy("tile").agg(F.min("label").alias("_low"), F.max(
             "label").alias("_high")).where("_low < _high").select("tile")
         left = stored(named.join(open_tiles, "tile").join(
             sets.select("node", "size", "bitmap"), "node"), "open-tiles")
-        pairs = stored(_possible(compare(left), sets, percent), "possible-pairs")
+        pairs = stored(_possible(search(left), sets, percent), "possible-pairs")
         found = _linked(pairs, sets, docs, words, percent)
         links = stored(found if links is None else links.union(found), "set-links")
         labels = _labels(links)
