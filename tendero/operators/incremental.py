@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.operators.copies import pick_one
@@ -29,23 +29,22 @@ def append_absent(spark: SparkSession, new_rows: DataFrame, path: str, ddl: str,
 
     The stored table is clustered by doc_id, so the anti-join reads it only
     inside the batch's id range: the range is pushed to the Parquet scan as
-    literal bounds and row groups outside it are skipped.  Returns the number
-    of rows appended.
+    literal bounds and row groups outside it are skipped.  The new rows are worked
+    out once, into a checkpoint.  Returns the number of rows appended.
     """
-    batch = new_rows.dropDuplicates(list(keys))
+    batch = new_rows.dropDuplicates(list(keys)).checkpoint(eager=True)
+    lo, hi = id_range(batch)
+    if lo is None:
+        return 0
     stored = read_line_table_or_none(spark, path, ddl)
     if stored is not None:
-        lo, hi = id_range(new_rows)
-        if lo is None:
-            return 0
         nearby = stored.where(F.col("doc_id").between(lo, hi)).select(*keys)
         batch = batch.join(nearby, list(keys), "left_anti")
-    batch = batch.checkpoint(eager=True)
-    added = batch.count()
-    if added:
-        (batch.repartitionByRange("doc_id").sortWithinPartitions(*keys)
-         .write.mode("append").parquet(path))
-    return added
+    added = Observation()
+    # Counted behind the range partitioning, which reads its input twice.
+    (batch.repartitionByRange("doc_id").observe(added, F.count("*").alias("rows"))
+     .sortWithinPartitions(*keys).write.mode("append").parquet(path))
+    return added.get["rows"]
 
 
 def latest_versions(candidates: DataFrame, key: str, order: Sequence[F.Column]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tendero.operators.copies import latest_copy
 from tendero.operators.ordering import value_positions
-from tendero.plans.documents import DOCUMENT_VIEWS_SQL, purchase_line_table, sales_line_table
+from tendero.plans.documents import DOCUMENT_VIEWS_SQL, loaded_bills, loaded_invoices
 from tendero.sources import landed
 
 RUN_DATE = dt.date(2024, 6, 1)
@@ -70,8 +70,11 @@ def increment_slice(spark: SparkSession, tables: str,
 
 def resume_mark(spark: SparkSession, tables: str) -> DataFrame:
     """Largest stored doc_id in each line table (null before a first load)."""
-    sales = sales_line_table(spark, tables).agg(F.max("doc_id").alias("mark"))
-    purchases = purchase_line_table(spark, tables).agg(F.max("doc_id").alias("mark"))
+    # A stored document has a line 0: no line needs to be unpacked to see that.
+    sales = loaded_invoices(spark, tables).where(F.size("items") > 0).agg(
+        F.max("doc_id").alias("mark"))
+    purchases = loaded_bills(spark, tables).where(F.size("purchases.items") > 0).agg(
+        F.max("doc_id").alias("mark"))
     return sales.select(F.lit("sales_lines").alias("table_name"), "mark").unionByName(
         purchases.select(F.lit("purchase_lines").alias("table_name"), "mark"))
 

@@ -91,6 +91,14 @@ def purchase_line_table(spark: SparkSession, tables: str) -> DataFrame:
     return purchase_line_rows(loaded_bills(spark, tables))
 
 
+def in_id_ranges(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``doc_id``, shuffled once into ranges of it.
+
+    Choosing one copy per id and writing lines in id order both find the rows in place.
+    """
+    return landed.with_doc_id(documents).repartitionByRange("doc_id")
+
+
 def array_total(array: str | Column, field: str) -> Column:
     """Sum of ``field`` over an array of structs, nulls skipped; 0 for a null or empty array."""
     arr = F.col(array) if isinstance(array, str) else array

@@ -25,7 +25,13 @@ from tendero.plans.documents import purchase_line_table, slim_bills, slim_invoic
 from tendero.plans.loads import store_purchase_lines, store_sales_lines
 from tendero.session import work_dir
 from tendero.sources import landed
-from tendero.sources.pages import check_usable, classify_pages, page_documents, source_totals
+from tendero.sources.pages import (
+    check_usable,
+    classify_pages,
+    page_document_dates,
+    page_documents,
+    source_totals,
+)
 from tendero.sources.stored import (
     export_csv,
     read_line_table,
@@ -60,7 +66,7 @@ def load_sales_increment(spark: SparkSession, pages: DataFrame, table: str,
     docs = page_documents(classified, "invoices")
     stored = read_line_table_or_none(spark, table, schemas.SALES_LINES)
     mark = None if stored is None else stored.agg(F.max("doc_id")).collect()[0][0]
-    first, end = docs.agg(
+    first, end = page_document_dates(classified, "invoices").agg(
         F.min(F.when(F.col("date") >= F.lit(start), F.col("doc_id"))),
         F.max(F.when(F.col("date") >= F.date_sub(F.lit(as_of), lookback), F.col("doc_id")))
     ).collect()[0]

@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tendero import schemas
-from tendero.plans.documents import DOCUMENT_VIEWS_SQL, purchase_line_table, sales_line_table
+from tendero.operators.copies import earliest_copy
+from tendero.operators.flatten import purchase_line_rows, sales_line_rows
+from tendero.plans.documents import (
+    DOCUMENT_VIEWS_SQL,
+    bill_rows,
+    in_id_ranges,
+    invoice_rows,
+    sales_line_table,
+)
 from tendero.session import work_dir
 from tendero.sources.stored import (
     export_csv,
     import_csv,
     read_line_table,
-    write_line_table,
+    write_ranged_lines,
 )
 
 
 def store_sales_lines(spark: SparkSession, tables: str, table_path: str,
                       csv_path: str | None = None) -> DataFrame:
     """Build the sales line table from landed invoices, store it, optionally export CSV."""
-    write_line_table(sales_line_table(spark, tables), table_path)
+    first = earliest_copy(in_id_ranges(invoice_rows(spark, tables)))
+    write_ranged_lines(sales_line_rows(first), table_path)
     stored = read_line_table(spark, table_path, schemas.SALES_LINES)
     if csv_path:
         export_csv(stored, csv_path, schemas.SALES_EXPORT_COLUMNS)
@@ -28,7 +38,8 @@ def store_sales_lines(spark: SparkSession, tables: str, table_path: str,
 def store_purchase_lines(spark: SparkSession, tables: str, table_path: str,
                          csv_path: str | None = None) -> DataFrame:
     """Build the purchase line table from landed bills, store it, optionally export CSV."""
-    write_line_table(purchase_line_table(spark, tables), table_path)
+    bills = bill_rows(spark, tables).where(F.col("type") == "bill")
+    write_ranged_lines(purchase_line_rows(earliest_copy(in_id_ranges(bills))), table_path)
     stored = read_line_table(spark, table_path, schemas.PURCHASE_LINES)
     if csv_path:
         export_csv(stored, csv_path, schemas.PURCHASE_EXPORT_COLUMNS)

@@ -39,9 +39,12 @@ def _element_id_text(e: Column) -> Column:
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``docs`` (array of VARIANT, null unless usable), ``reason``, ``usable`` and
     ``metadata_total``; the raw ``body`` is dropped."""
-    # As the one element of an array, a body with anything behind its value is refused.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    v = F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), wrapped)
+    # The parser ignores what follows a closed value.  Only a body that is one value leaves
+    # its own length, set behind it, as the second and last element.
+    size = F.length("body")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), size, F.lit("]")))
+    v = F.when((F.try_variant_get(wrapped, "$[1]", "int") == size)
+               & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), wrapped)
     parsed = pages.withColumn("_v", v).withColumn("_arr", _documents_array(F.col("_v")))
     ids_ok = F.forall("_arr", lambda e: F.coalesce(
         _element_id_text(e).rlike(_INTEGER_TEXT), F.lit(False)))
@@ -107,6 +110,14 @@ def check_usable(classified: DataFrame, resource: str) -> None:
             f"unusable {resource} page {first[0]['page_id']}: {first[0]['reason']}")
 
 
+def page_document_dates(classified: DataFrame, resource: str) -> DataFrame:
+    """``doc_id`` and ``date`` of every page document; nothing else is typed."""
+    docs = classified.where((F.col("resource") == resource) & F.col("usable")).select(
+        F.explode("docs").alias("e"))
+    return docs.select(_element_id_text(F.col("e")).cast("bigint").alias("doc_id"),
+                       F.try_variant_get("e", "$.date", "date").alias("date"))
+
+
 def page_documents(classified: DataFrame, resource: str) -> DataFrame:
     """Typed documents of usable pages of one resource.
 

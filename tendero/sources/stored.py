@@ -50,9 +50,12 @@ CSV_READ_OPTIONS = {
 
 def write_line_table(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a line table clustered by (doc_id, line_no)."""
-    (lines.repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id", "line_no")
-     .write.mode(mode).parquet(path))
+    write_ranged_lines(lines.repartitionByRange("doc_id"), path, mode)
+
+
+def write_ranged_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write lines that lie in ranges of doc_id already, clustered by (doc_id, line_no)."""
+    lines.sortWithinPartitions("doc_id", "line_no").write.mode(mode).parquet(path)
 
 
 def read_line_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:

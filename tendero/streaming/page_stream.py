@@ -31,7 +31,7 @@ from tendero.operators.flatten import purchase_line_rows, sales_line_rows
 from tendero.operators.incremental import append_absent, id_range
 from tendero.plans.documents import array_count, slim_bills, slim_invoices
 from tendero.sources.pages import classify_pages, page_documents, quarantined
-from tendero.sources.stored import read_line_table, read_line_table_or_none
+from tendero.sources.stored import read_line_table_or_none
 
 # Per resource, every copy that was ever a document's earliest so far: the
 # copy's key, its epoch and (for invoices) what it adds to the daily totals.
@@ -177,8 +177,14 @@ def run_page_stream(spark: SparkSession, pages: DataFrame, out: str) -> None:
     query.awaitTermination()
 
 
+def _table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A table of the stream, empty while nothing has been stored."""
+    stored = read_line_table_or_none(spark, path, ddl)
+    return spark.createDataFrame([], ddl) if stored is None else stored
+
+
 def _winning_copies(spark: SparkSession, out: str, resource: str) -> DataFrame:
-    seen = read_line_table(spark, f"{out}/seen/{resource}", f"{SEEN}, line_no int")
+    seen = _table(spark, f"{out}/seen/{resource}", f"{SEEN}, line_no int")
     return earliest_page_copy(seen).select(
         "doc_id", F.col("fetched_at").alias("copy_fetched_at"),
         F.col("page_id").alias("copy_page_id"))
@@ -186,9 +192,7 @@ def _winning_copies(spark: SparkSession, out: str, resource: str) -> DataFrame:
 
 def _current_lines(spark: SparkSession, out: str, name: str, resource: str,
                    ddl: str) -> DataFrame:
-    lines = read_line_table_or_none(spark, f"{out}/{name}", f"{ddl}, {COPY_COLUMNS}")
-    if lines is None:
-        return spark.createDataFrame([], ddl)
+    lines = _table(spark, f"{out}/{name}", f"{ddl}, {COPY_COLUMNS}")
     keys = ["doc_id", "copy_fetched_at", "copy_page_id"]
     current = lines.join(_winning_copies(spark, out, resource), keys, "left_semi")
     return current.drop("copy_fetched_at", "copy_page_id")
@@ -206,7 +210,7 @@ def purchase_lines_table(spark: SparkSession, out: str) -> DataFrame:
 
 def daily_sales_totals(spark: SparkSession, out: str) -> DataFrame:
     """Running daily totals: the per-epoch deltas (corrections included) combined."""
-    deltas = read_line_table(spark, f"{out}/daily_sales", DAILY_DELTA)
+    deltas = _table(spark, f"{out}/daily_sales", DAILY_DELTA)
     totals = deltas.groupBy("date").agg(
         F.sum("invoices").cast("bigint").alias("invoices"),
         F.sum("revenue").cast(schemas.MONEY).alias("revenue"),
@@ -220,7 +224,7 @@ def last_costs(spark: SparkSession, out: str) -> DataFrame:
     Per-epoch rows hold one cost per (name, bill copy); only rows of each
     bill's winning copy count.
     """
-    deltas = read_line_table(spark, f"{out}/last_cost", COST_DELTA)
+    deltas = _table(spark, f"{out}/last_cost", COST_DELTA)
     keys = deltas.join(_winning_copies(spark, out, "bills").withColumnRenamed(
         "doc_id", "bill_id"), ["bill_id", "copy_fetched_at", "copy_page_id"], "left_semi")
     best = keys.groupBy("nombre").agg(
@@ -228,7 +232,9 @@ def last_costs(spark: SparkSession, out: str) -> DataFrame:
     return best.select("nombre", F.col("last.fecha").alias("fecha"),
                        F.col("last.bill_id").alias("bill_id"),
                        F.col("last.unit_cost").alias("unit_cost"))
+
+
 def bad_pages(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined pages with their reason and whether a same-day retry recovered them."""
-    verdicts = read_line_table(spark, f"{out}/verdicts", VERDICTS)
+    verdicts = _table(spark, f"{out}/verdicts", VERDICTS)
     return quarantined(verdicts)

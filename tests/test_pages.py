@@ -35,6 +35,12 @@ def test_reasons(spark):
         ("bills", 0, True, 200, '{"metadata":{"total":2},"data":[{"id":5,"type":"bill"}]}'),
     ])
     got = [r["reason"] for r in classify_pages(pages).orderBy("page_id").collect()]
+    # Text behind a value that looks complete would hide documents.
+    joined = _pages(spark, [("bills", 0, False, 200, body) for body in (
+        '[{"id":1}]]', '[{"id":1}]] junk', '[{"id":1}]],[{"id":2}]', '[{"id":1}],[{"id":2}]',
+        '[{"id":1}] x', '[{"id":1}],', ' [{"id":1}]\n')])
+    reasons = [r["reason"] for r in classify_pages(joined).orderBy("page_id").collect()]
+    assert reasons == ["malformed"] * 6 + [None]
     assert got == ["http_error", "blank", "malformed", "not_documents", "no_ids", None, None]
     q = {r["page_id"]: r["recovered"] for r in quarantined(classify_pages(pages)).collect()}
     assert q[2] is True

@@ -21,6 +21,10 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def test_readers_are_empty_before_the_first_page(spark, tmp_path):
+    assert [read(spark, str(tmp_path / "new")).count() for read in READERS] == [0] * 5
+
+
 def test_trigger_sizes_order_and_restart(spark, data_dir, tmp_path):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/api_pages.parquet").withColumn(
         "day", F.to_date("fetched_at"))
