@@ -20,7 +20,7 @@ Definitions (names are compared exactly, null names are dropped):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.money import trunc_quotient
@@ -91,14 +91,10 @@ def purchase_stats(lines: DataFrame, key: str = "nombre") -> DataFrame:
 def latest_lines(lines: DataFrame, key: str = "nombre") -> DataFrame:
     """Every line dated on its key's latest date, ties kept, plus that date.
 
-    The latest date per key is an aggregate; joining it back on (key, date)
-    rather than ranking inside a window keeps a hot key from landing whole in
-    one task, since the join spreads over both columns.
+    The lines are read once.  Spark applies the rank's limit in each task before the
+    shuffle, so of a hot key only the latest lines of each task meet.
     """
-    named = lines.where(F.col(key).isNotNull())
-    last = named.groupBy(key).agg(F.max("fecha").alias("fecha_ult_compra"))
-    return named.join(
-        last,
-        (named[key] == last[key]) & (named["fecha"] == last["fecha_ult_compra"]),
-        "inner",
-    ).drop(last[key])
+    latest_first = Window.partitionBy(key).orderBy(F.desc("fecha"))
+    dated = lines.where(F.col(key).isNotNull() & F.col("fecha").isNotNull())
+    return dated.withColumn("_rank", F.rank().over(latest_first)).where("_rank = 1").drop(
+        "_rank").withColumn("fecha_ult_compra", F.col("fecha"))

@@ -48,6 +48,9 @@ API_PAGES = (
     "fetched_at timestamp_ntz, http_status int, body string"
 )
 
+# Pages of full catalog reads; the attempts of one request share its id.
+CATALOG_PAGES = f"{API_PAGES}, request_id bigint"
+
 # Document schema per API resource, used to type page documents.
 DOCUMENT_FIELDS = {"invoices": INVOICE_FIELDS, "bills": BILL_FIELDS, "items": ITEM_FIELDS}
 

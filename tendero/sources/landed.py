@@ -1,7 +1,7 @@
 """Readers for the landed tables, always with a declared schema.
 
 A tables folder holds one Parquet table per name: ``invoices``, ``bills``,
-``products`` and ``api_pages``.  Ids arrive as numeric text; ``with_doc_id``
+``products``, ``api_pages`` and ``catalog_pages``.  Ids arrive as numeric text; ``with_doc_id``
 adds the integer form, and an id that is not an integer fails the job.
 """
 
@@ -17,6 +17,7 @@ _TABLE_SCHEMAS = {
     "bills": schemas.BILLS,
     "products": schemas.PRODUCTS,
     "api_pages": schemas.API_PAGES,
+    "catalog_pages": schemas.CATALOG_PAGES,
 }
 
 
@@ -45,6 +46,10 @@ def read_pages(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "api_pages")
 
 
+def read_catalog_pages(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "catalog_pages")
+
+
 def integer_id(column: str | Column) -> Column:
     """An id held as text, as an integer; a present id that is not an integer fails the job."""
     col = F.col(column) if isinstance(column, str) else column

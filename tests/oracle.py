@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("invoices", "bills", "products", "api_pages")
+TABLES = ("invoices", "bills", "products", "api_pages", "catalog_pages")
 
 
 def duckdb_result(tables: str, sql: str) -> pd.DataFrame:
