@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tendero.llm.common import stored, text_or_empty
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 def _byte_symbols() -> list[str]:
@@ -101,9 +101,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                     rows += [(doc_id, at // step, at // 4, len(part := ids[at:at + step]) // 4,
                               zlib.crc32(part)) for at in range(0, len(ids), step)]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]
-                               ).astype({"doc_id": "Int64"})
+                               )
 
-    return docs.select("doc_id", text_or_empty("text").alias("text")).mapInPandas(cut, _PIECES)
+    # As text, an id stays exact beside a missing one: pandas would make both floats.
+    named = docs.select(F.col("doc_id").cast("string"), text_or_empty("text").alias("text"))
+    return named.mapInPandas(cut, _PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def fill_patterns(size: int) -> np.ndarray:
