@@ -150,30 +150,54 @@ def non_negative_fit(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return x
 
 
-def packing_plan(counts: np.ndarray) -> np.ndarray:
+def packing_plan(counts: np.ndarray, width: int = 8, fitted: float = 0.5) -> np.ndarray:
     """Places for ``counts[k]`` pieces of size k in sequences of size ``len(counts) - 1``.
 
+    Patterns are fitted to bars of ``width`` sizes, and repeated for a share ``fitted`` of
+    the pieces.  What they leave, pieces and room, is packed by exact size: the largest
+    piece first, into the least room that holds it.  That needs pieces of many sizes, so
+    patterns for all would end up with more sequences.
     Rows are runs (size, first rank, pieces, first sequence, slot): that many pieces of
     a size, from a rank on, go one each to consecutive sequences, as their slot-th part.
     """
     size, left = len(counts) - 1, counts.astype(np.int64).copy()
     rank, runs, sequences = np.zeros(size + 1, np.int64), [], 0
+    rooms: list[tuple[int, int, int, int]] = []  # (room, first sequence, sequences, next slot)
 
     def place(part: int, pieces: int, sequence: int, slot: int) -> None:
         runs.append((part, rank[part], pieces, sequence, slot))
         rank[part] += pieces
         left[part] -= pieces
 
-    patterns = fill_patterns(size)
-    repeats = np.rint(non_negative_fit(patterns, left)).astype(np.int64)
+    def sizes(bar: int) -> range:
+        return range(min(bar * width, size), (bar - 1) * width, -1)
+
+    bars = np.zeros(size // width + 1, np.int64)
+    for bar in range(1, len(bars)):
+        bars[bar] = sum(left[part] for part in sizes(bar))
+    patterns = fill_patterns(len(bars) - 1)
+    repeats = np.floor(fitted * non_negative_fit(patterns, bars)).astype(np.int64)
     for p in np.argsort(-repeats, kind="stable")[:np.count_nonzero(repeats)]:
         parts = [int(v) for v in patterns[p] if v]
-        times = min([int(repeats[p]), *(int(left[v]) // parts.count(v) for v in parts)])
-        if times:
-            for slot, part in enumerate(parts):
-                place(part, times, sequences, slot)
-            sequences += times
-    rooms: list[tuple[int, int, int, int]] = []  # (room, first sequence, sequences, next slot)
+        times = min([int(repeats[p]), *(int(bars[v]) // parts.count(v) for v in parts)])
+        filled = {0: 0}  # by the first sequence of each stretch that is filled alike
+        for slot, bar in enumerate(parts if times else []):
+            bars[bar] -= times
+            at, longer = 0, {}
+            for part in sizes(bar):
+                pieces = min(times - at, int(left[part]))
+                if pieces:
+                    place(part, pieces, sequences + at, slot)
+                    longer[at] = part
+                    at += pieces
+            starts = sorted({*filled, *longer})
+            filled = {s: filled[max(f for f in filled if f <= s)]
+                      + longer[max(f for f in longer if f <= s)] for s in starts}
+        ends = [*list(filled)[1:], times]
+        for (start, full), end in zip(filled.items(), ends):
+            if times and full < size:
+                insort(rooms, (size - full, sequences + start, end - start, len(parts)))
+        sequences += times
     for part in range(size, 0, -1):
         while left[part]:
             at = bisect_left(rooms, (part,))
@@ -195,15 +219,14 @@ def packing_plan(counts: np.ndarray) -> np.ndarray:
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, width: int = 8) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``, its place in that sequence.
 
-    Lengths are rounded up to multiples of ``width`` for planning only; in a sequence
-    the pieces lie without gaps.  Rows that repeat each other each get a place.
+    In a sequence the pieces lie without gaps.  Rows that repeat each other each get a
+    place.  Patterns are fitted to bars of ``width`` lengths.
     """
-    pieces = stored(pieces, "token-pieces").withColumn(
-        "_size", F.ceil(F.col("length") / width).cast("int"))
-    counts = np.zeros(capacity // width + 1, np.int64)
-    for size, n in pieces.groupBy("_size").count().collect():  # one row per histogram bar
+    pieces = stored(pieces, "token-pieces").withColumn("_size", F.col("length").cast("int"))
+    counts = np.zeros(capacity + 1, np.int64)
+    for size, n in pieces.groupBy("_size").count().collect():  # one row for each length
         counts[size] = n
-    runs = packing_plan(counts)
+    runs = packing_plan(counts, width)
     runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
     starts = runs[:, 0] * (1 << 40) + runs[:, 1]
 

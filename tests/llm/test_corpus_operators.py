@@ -5,6 +5,7 @@ All rows are made up for these tests, the abusive ones included.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import os
 import random
@@ -199,6 +200,45 @@ def test_frames_compose():
     assert marks == ("reported", "negated", "aimed")
 
 
+def best_fit(counts):
+    """How many sequences the plain rule needs: largest first, into the least room."""
+    rooms = []
+    for size in range(len(counts) - 1, 0, -1):
+        for _ in range(int(counts[size])):
+            at = bisect.bisect_left(rooms, size)
+            room = rooms.pop(at) if at < len(rooms) else len(counts) - 1
+            bisect.insort(rooms, room - size)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("kind", ["tiny", "mixed", "long"])
+def test_packing_needs_no_more_sequences_than_best_fit(kind):
+    pick, counts = np.random.default_rng(2), np.zeros(2049, np.int64)
+    sizes = {"tiny": np.ones(2048), "mixed": pick.lognormal(5.5, 1.1, 6000).clip(1, 2048),
+             "long": pick.integers(500, 2049, 4000)}[kind].astype(int)
+    np.add.at(counts, sizes, 1)
+    filled, seen = Counter(), Counter()
+    for size, rank, pieces, sequence, slot in packing.packing_plan(counts):
+        assert rank == seen[size]
+        seen[size] += pieces
+        for at in range(sequence, sequence + pieces):
+            filled[at] += size
+            assert (at, slot) not in seen
+            seen[at, slot] = 1
+    assert all(seen[size] == n for size, n in enumerate(counts))
+    assert max(filled.values()) <= 2048
+    assert len(filled) <= best_fit(counts) * 1.003 + 1 - (kind == "tiny")
+
+
+def test_ids_stay_exact_beside_a_missing_one(spark):
+    big = 2 ** 53 + 1
+    docs = spark.createDataFrame([(big, "a b"), (None, "c d"), (3, None)], "doc_id long, text string")
+    pieces = packing.token_pieces(docs.coalesce(1), jobs.tokenizer_file())
+    assert {r.doc_id for r in pieces.collect()} == {big, None, 3}
+    scored = maxent.score_texts(docs.coalesce(1), F.lit(True))
+    assert {r.doc_id for r in scored.collect()} == {big, None, 3}
+
+
 def test_packed_ids_round_trip(docs):
     from tokenizers import Tokenizer
 
