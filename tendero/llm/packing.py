@@ -57,16 +57,23 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        self.limit, self.known = cached_words, {}
+        self.limit, self.known, self.parts = cached_words, {}, {}
+
+    def _part(self, part: str) -> bytes:
+        """The ids of letters or punctuation alone, which many words have in common."""
+        ids = self.parts.get(part)
+        if ids is None:
+            symbols = part if part.isascii() else "".join(map(_SYMBOLS.__getitem__, part.encode()))
+            found = [t.id for t in self.model.tokenize(symbols)]
+            ids = self.parts[part] = struct.pack(f"<{len(found)}I", *found)
+        return ids
 
     def _learn(self, words: set[bytes]) -> None:
         rest = []
         for word in words:
             text = word.decode()
             if _PLAIN.fullmatch(text):
-                ids = [t.id for part in _PARTS.findall(text.lower()) for t in
-                       self.model.tokenize("".join(map(_SYMBOLS.__getitem__, part.encode())))]
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+                self.known[word] = b"".join(map(self._part, _PARTS.findall(text.lower())))
             else:
                 rest.append(text)
         for text, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
@@ -77,7 +84,7 @@ class WordEncoder:
         words = set().union(*split)
         missing = words.difference(self.known)
         if len(self.known) + len(missing) > self.limit:
-            self.known, missing = {}, words
+            self.known, self.parts, missing = {}, {}, words
         self._learn(missing)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
