@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.operators.copies import pick_one
@@ -40,11 +40,11 @@ def append_absent(spark: SparkSession, new_rows: DataFrame, path: str, ddl: str,
     if stored is not None:
         nearby = stored.where(F.col("doc_id").between(lo, hi)).select(*keys)
         batch = batch.join(nearby, list(keys), "left_anti")
-    added = Observation()
-    # Counted behind the range partitioning, which reads its input twice.
-    (batch.repartitionByRange("doc_id").observe(added, F.count("*").alias("rows"))
-     .sortWithinPartitions(*keys).write.mode("append").parquet(path))
-    return added.get["rows"]
+    added = batch.count()
+    if added:
+        (batch.repartitionByRange("doc_id").sortWithinPartitions(*keys)
+         .write.mode("append").parquet(path))
+    return added
 
 
 def latest_versions(candidates: DataFrame, key: str, order: Sequence[F.Column]) -> DataFrame:
