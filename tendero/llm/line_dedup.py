@@ -1,9 +1,9 @@
 """Dropping lines that many documents share: menus, notices, licence headers.
 
 Lines are normalised and hashed, the distinct documents of each hash are
-counted, and every document is put together again, in order, from the lines
-whose hash stays below the threshold.  Only hashes and ids are exploded and
-grouped; a text moves once, to meet the list of hashes it loses.
+counted, and every document is put together again from the positions of the
+lines whose hash stays below the threshold.  Only hashes, positions and ids are
+exploded and grouped; a text moves once, to meet the positions it loses.
 
 Lines are told apart by a 64-bit hash of their normalised form.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.common import WHITE_SPACE, ascii_lower, stored, text_or_empty
+from tendero.llm.common import WHITE_SPACE, ascii_lower, bound, stored, text_or_empty
 from tendero.operators.spread import join_spread
 
 
@@ -32,27 +32,32 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, id_column: str =
     count together as one document.  Existing columns named ``n_lines`` or
     ``n_dropped`` are replaced.
     """
-    text = text_or_empty(text_column)
-    blank = F.xxhash64(F.lit(""))
+    text = text_or_empty(docs[text_column])
     hashes = stored(docs.select(
-        F.col(id_column).alias("_id"),
-        F.array_remove(F.array_distinct(F.transform(F.split(text, "\n"), _line_hash)),
-                       blank).alias("_lines")), "line-hashes")
-    lines = hashes.select("_id", F.explode("_lines").alias("_line"))
+        docs[id_column].alias("_id"), F.xxhash64(text).alias("_text"),
+        F.transform(F.split(text, "\n"), _line_hash).alias("_lines")), "line-hashes")
+    # Rows that repeat an id can differ in text, so positions belong to both together.
+    lines = hashes.select("_id", "_text", F.posexplode("_lines").alias("_at", "_line")).where(
+        F.col("_line") != F.xxhash64(F.lit("")))
     shared = stored(
         lines.groupBy("_line").agg(F.count_distinct(F.struct("_id")).alias("_n"),
                                    F.count("*").alias("_rows"))
         .where(F.col("_n") >= min_documents)
         .select("_line", "_rows", F.lit(True).alias("_shared")), "shared-lines")
     lost = (join_spread(lines, shared, ["_line"], "_rows", "_id").where("_shared")
-            .groupBy(F.col("_id").alias("_lost_id")).agg(F.collect_set("_line").alias("_lost")))
+            .groupBy("_id", "_text").agg(F.collect_set("_at").alias("_lost")))
+
+    def rest(before: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(before) - 1), lost["_lost"])
+        return F.array_join(F.transform(places, lambda at: F.get(before, at)), "\n")
+
     before = F.split(text, "\n")
-    after = F.when(F.col("_lost").isNull(), before).otherwise(
-        F.filter(before, lambda line: ~F.array_contains(F.col("_lost"), _line_hash(line))))
-    kept = docs.join(lost, docs[id_column].eqNullSafe(lost["_lost_id"]), "left").withColumn(
-        "_kept", after)
-    return kept.withColumns({
+    results = {
+        text_column: F.when(lost["_lost"].isNull(), text).otherwise(bound(before, rest)),
         "n_lines": F.size(before).cast("long"),
-        "n_dropped": (F.size(before) - F.size("_kept")).cast("long"),
-        text_column: F.array_join("_kept", "\n"),
-    }).drop("_lost_id", "_lost", "_kept")
+        "n_dropped": F.coalesce(F.size(lost["_lost"]), F.lit(0)).cast("long"),
+    }
+    columns = {**{c: docs[c] for c in docs.columns}, **results}
+    return docs.join(lost, docs[id_column].eqNullSafe(lost["_id"])
+                     & (F.xxhash64(text) == lost["_text"]), "left").select(
+        *[value.alias(name) for name, value in columns.items()])
