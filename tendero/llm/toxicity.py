@@ -6,6 +6,10 @@ the symbols and tell in which frame an insult or threat stands: reported, negate
 aimed at somebody.  Each match weighs as much as its word and its frame, and a
 document's score is the probability that the sum of its matches implies.
 
+An insult that is aimed at nobody and stands alone in its clause is weak evidence: it
+counts for less the longer the text is, and one everyday word ("the clown sang") never
+makes a text more likely toxic than not.
+
 General word lists start the lexicon.  The rest, and what a frame adds or takes away,
 is learned from labelled documents.
 """
@@ -23,19 +27,25 @@ from pyspark.sql import functions as F
 from tendero.llm.common import bound, stored, text_or_empty
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
+#: Somebody spoken of: threats can be aimed at them, insults only at those spoken to.
+OTHERS = "others"
 
 #: Words known beforehand: English, German, French, Spanish.
 WORDS = {
     INSULT: "idiot moron loser scum trash stupid pathetic worthless disgusting clown "
             "dumm abschaum connard imbécile estúpido imbécil",
     THREAT: "kill hurt destroy strangle stab töten umbringen tuer frapper matar golpear",
-    TARGET: "you your he she they him her them du ihr euch tu vous toi tú usted ustedes",
+    TARGET: "you your you're du ihr euch tu vous toi tú usted ustedes",
+    OTHERS: "he she they him her them ihn ihm ihnen lui leur ella ellos",
     NEGATION: "not no never isn't aren't wasn't nicht kein keine nie pas jamais nunca",
     REPORT: "said says wrote quoted called alleged sagte schrieb dit écrit dijo escribió",
 }
 #: Log odds that a word of the lists gives before any label is seen.
 LISTED_WEIGHT = 4.0
+#: Lone insults count in full if there is one for every so many characters.
+LONE_SPREAD = 3000
 #: What a frame adds to a match before any label is seen, and how many matches that equals.
+#: Labels can halve or double it.
 FRAME_PRIOR = {"reported": -2.0, "negated": -2.0, "aimed": 1.0}
 PRIOR_MATCHES = 5
 #: Word beginnings of these lengths stand for the inflections and compounds of a stem.
@@ -77,15 +87,18 @@ class ToxicityModel:
     stems: dict[str, float] = field(default_factory=dict)
     frames: dict[str, float] = field(default_factory=lambda: dict(FRAME_PRIOR))
 
-    def symbol(self, token: str) -> tuple[str, float] | None:
-        """The token's symbol and weight; punctuation around it doesn't count."""
+    def symbol(self, token: str) -> tuple[str, float, bool] | None:
+        """The token's symbol, weight and whether it is a listed, everyday word.
+
+        Punctuation around the token doesn't count.
+        """
         word = token.strip("\"'()[]{}<>,;:.!?¡¿*-_%$&#|")
         for kind, listed in _LISTED.items():
             if word in listed:
-                return kind, max(LISTED_WEIGHT, self.words.get(word, 0.0))
+                return kind, self.words.get(word, LISTED_WEIGHT), True
         weight = self.words.get(word) or next(
             (w for n in STEMS if len(word) >= n and (w := self.stems.get(word[:n]))), None)
-        return (INSULT, weight) if weight else None
+        return (INSULT, weight, False) if weight else None
 
 
 _LISTED = {kind: frozenset(words.split()) for kind, words in WORDS.items()}
@@ -99,35 +112,59 @@ class _Symbols(dict):
         super().__init__()
         self.model = model
 
-    def __missing__(self, token: str) -> tuple[str, float] | None:
+    def __missing__(self, token: str) -> tuple[str, float, bool] | None:
         if len(self) > 300_000:
             self.clear()
         self[token] = found = self.model.symbol(token)
         return found
 
 
-def matches(text: str, symbols: _Symbols) -> Iterator[tuple[float, tuple[str, ...]]]:
-    """(word weight, frame) of every insult and threat; a threat needs a target."""
+@dataclass
+class Match:
+    """An insult or threat; ``lone`` if aimed at nobody and the only one in its clause."""
+
+    weight: float
+    frame: tuple[str, ...]
+    lone: bool
+    everyday: bool
+
+
+def matches(text: str, symbols: _Symbols) -> Iterator[Match]:
+    """Every insult, and every threat that has a target."""
     for clause in text.lower().translate(_CLAUSE_ENDS).split("\n"):
         read = [s for s in map(symbols.__getitem__, clause.split()) if s]
-        if not any(kind in (INSULT, THREAT) for kind, _ in read):
+        kinds = [kind for kind, _, _ in read]
+        if INSULT not in kinds and THREAT not in kinds:
             continue
-        aimed = any(kind == TARGET for kind, _ in read)
         state = ("out", "out", "out")
-        for kind, weight in read:
-            state, frame = GRAMMAR[state, kind]
-            if kind == INSULT or kind == THREAT and aimed:
-                yield weight, frame
+        if TARGET in kinds or THREAT in kinds and OTHERS in kinds:
+            state = GRAMMAR[state, TARGET][0]  # the target may also follow: "idiot, you"
+        found = []
+        for kind, weight, everyday in read:
+            if kind != OTHERS:
+                state, frame = GRAMMAR[state, kind]
+                if kind == INSULT or kind == THREAT and "aimed" in frame:
+                    found.append(Match(weight, frame, "aimed" not in frame, everyday))
+        for match in found:
+            match.lone = match.lone and len(found) == 1
+            yield match
 
 
 def toxicity_of(text: str, model: ToxicityModel, symbols: _Symbols) -> float:
     """Probability that the text is toxic; a text without matches has the base rate."""
-    total = model.base
-    for weight, frame in matches(text, symbols):
-        total += max(0.0, weight + sum(model.frames[mark] for mark in frame))
-        if total > 30:
-            return 1.0
-    return 1 / (1 + math.exp(-total))
+    sure, lone, seen, everyday = 0.0, 0.0, 0, 0
+    for match in matches(text, symbols):
+        weight = max(0.0, match.weight + sum(model.frames[mark] for mark in match.frame))
+        if match.lone:
+            lone, seen, everyday = lone + weight, seen + 1, everyday + match.everyday
+        else:
+            sure += weight
+            if sure > 40:
+                return 1.0
+    lone *= min(1.0, seen * LONE_SPREAD / max(1, len(text)))
+    if seen == everyday == 1:
+        lone = min(lone, max(0.0, -model.base))
+    return 1 / (1 + math.exp(-min(40.0, model.base + sure + lone)))
 
 
 def _log_odds(toxic: float, clean: float, all_toxic: float, all_clean: float) -> float:
@@ -176,6 +213,11 @@ def fit_toxicity(labelled: DataFrame, min_contexts: int = 6, min_weight: float =
         return {r["word"]: r["weight"] for r in strong.collect()}
 
     model.words, model.stems = telling(seen), telling(stems)
+    known = F.col("t") + F.col("c")
+    listed = seen.where(F.col("word").isin(sorted(_LISTED[INSULT] | _LISTED[THREAT]))).select(
+        "word", ((PRIOR_MATCHES * F.lit(LISTED_WEIGHT) + known * weight)
+                 / (PRIOR_MATCHES + known)).alias("weight"))
+    model.words |= {r["word"]: r["weight"] for r in listed.collect()}  # a row for a listed word
     model.base = max(-6.0, math.log(toxic / clean) - 1)
 
     def frames_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,7 +225,8 @@ def fit_toxicity(labelled: DataFrame, min_contexts: int = 6, min_weight: float =
         for batch in batches:
             yield pd.DataFrame([(mark, int(label)) for text, label in
                                 zip(batch["text"], batch["toxic"])
-                                for _, frame in matches(text, symbols) for mark in frame or ("",)],
+                                for match in matches(text, symbols)
+                                for mark in match.frame or ("",)],
                                columns=["mark", "toxic"])
 
     counted = rows.mapInPandas(frames_of, "mark string, toxic int").groupBy("mark").agg(
@@ -193,7 +236,8 @@ def fit_toxicity(labelled: DataFrame, min_contexts: int = 6, min_weight: float =
     for mark, prior in FRAME_PRIOR.items():
         t, c = counts.get(mark, (0, 0))
         shift = min(1.0, _log_odds(t, c, toxic, clean) - plain) if c else 0.0
-        model.frames[mark] = (PRIOR_MATCHES * prior + (t + c) * shift) / (PRIOR_MATCHES + t + c)
+        learned = (PRIOR_MATCHES * prior + (t + c) * shift) / (PRIOR_MATCHES + t + c)
+        model.frames[mark] = sorted((prior / 2, learned, prior * 2))[1]
     return model
 
 

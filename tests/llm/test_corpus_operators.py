@@ -72,6 +72,15 @@ def test_shared_lines_go_and_the_rest_keeps_its_order(docs):
     assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_documents_of_many_shared_lines(spark):
+    menu = "\n".join(f"entry {i}" for i in range(30_000))
+    table = spark.createDataFrame([(i, f"{menu}\nown {i}\n{menu}", "mine") for i in range(10)],
+                                  "doc_id long, text string, _lost string")
+    got = line_dedup.drop_shared_lines(table).collect()
+    assert {(r["text"], r["n_dropped"], r["_lost"]) for r in got} == {
+        (f"own {i}", 60_000, "mine") for i in range(10)}
+
+
 def brute_fingerprint(text: str) -> int:
     words = text.lower().split()
     grams = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -193,6 +202,29 @@ def test_toxic_clauses_are_told_from_clean_ones(spark):
     assert toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int")).stems == {}
 
 
+def test_harmless_clauses_stay_below_the_limit(spark):
+    # Made-up texts: every toxic one holds listed insults that are aimed at nobody.
+    pick, insults = random.Random(4), ["clown", "stupid", "trash", "idiot"]
+    rows = [(prose(i) + (f" {pick.choice(insults)} {prose(i, 5)} {pick.choice(insults)}"
+                         if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
+    rows += [(f"the {w} scum {prose(i, 4)}", 0) for i, w in enumerate(VOCABULARY * 4)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.words["scum"] < 1  # labels lower a listed word
+    symbols = toxicity._Symbols(model)
+
+    def score(text):
+        return toxicity.toxicity_of(text, model, symbols)
+
+    assert score("the clown sang at the circus for the children") < 0.7
+    assert score("this is not stupid") < 0.7
+    assert score("he threw the trash away") < 0.7
+    assert score("You are a clown!") > max(0.7, score("There was a clown!"))
+    assert score("idiot, that is what you are") > 0.7
+    assert score(f"the clown. {prose(1, 5000)}. stupid weather") < 0.7
+    assert score(f"{prose(1, 5000)}. You stupid clown") > 0.7
+    assert score("i will kill him") > score("i will kill time")
+
+
 def test_frames_compose():
     state, marks = ("out",) * 3, ()
     for symbol in (toxicity.REPORT, toxicity.NEGATION, toxicity.TARGET, toxicity.INSULT):
