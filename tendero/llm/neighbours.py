@@ -2,8 +2,13 @@
 
 On a sample of vectors, the graph of nearest neighbours is cut into balanced parts that
 keep neighbours together, and a small classifier learns which part a vector belongs to.
-It then places every vector, and routes each query to its most probable parts, where
-all vectors are compared exactly.  How many parts to search is measured on the sample.
+It then places every vector.  A second one learns in which parts a query's neighbours
+lie and routes it to the most probable ones, where all vectors are compared exactly.
+How many parts to search is measured on the sample.
+
+Nearness is the inner product throughout, so long vectors are near to many queries.
+The first classifier therefore knows a vector's length; for a query only its direction
+matters.
 """
 
 from __future__ import annotations
@@ -74,39 +79,68 @@ def balanced_parts(graph: np.ndarray, parts: int, passes: int = 5) -> np.ndarray
     return part
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors with a constant added."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.hstack([unit, np.ones((len(unit), 1))])
+
+
+def _softmax_weights(inputs: np.ndarray, goal: np.ndarray, steps: int) -> np.ndarray:
+    """Fits a softmax classifier to the wanted shares of each row by gradient steps."""
+    weights, moment = np.zeros((inputs.shape[1], goal.shape[1])), 0.0
+    for _ in range(steps):
+        odds = inputs @ weights
+        odds = np.exp(odds - odds.max(axis=1, keepdims=True))
+        slope = inputs.T @ (odds / odds.sum(axis=1, keepdims=True) - goal) / len(inputs)
+        moment = 0.9 * moment + slope
+        weights -= moment * 10 / max(1.0, np.square(inputs).sum(axis=1).mean() / 2)
+    return weights
+
+
 @dataclass
 class Router:
-    """Softmax classifier from vectors to parts, and how many parts a query visits."""
+    """Softmax classifiers that place vectors in parts and rank the parts for a query."""
 
-    weights: np.ndarray
+    placing: np.ndarray
+    routing: np.ndarray
+    mean_length: float = 0.0
+    length_spread: float = 1.0
     probes: int = 1
 
-    def scores(self, vectors: np.ndarray) -> np.ndarray:
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return unit @ self.weights[:-1] + self.weights[-1]
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        """The part of each vector."""
+        return (self.inputs(vectors) @ self.placing).argmax(axis=1)
+
+    def inputs(self, vectors: np.ndarray) -> np.ndarray:
+        """Directions, and how much longer than the average each vector is."""
+        length = (np.linalg.norm(vectors, axis=1) - self.mean_length) / self.length_spread
+        return np.hstack([_directions(vectors), length[:, None]])
+
+    def order(self, vectors: np.ndarray) -> np.ndarray:
+        """For each query all parts, the most probable first."""
+        return np.argsort(-(_directions(vectors) @ self.routing), axis=1, kind="stable")
 
 
 def fit_router(vectors: np.ndarray, parts: int, recall: float = 0.97, degree: int = 20,
                steps: int = 300) -> Router:
-    """Learns the parts and their classifier from a sample of usable vectors."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    degree = min(degree, len(unit) - 1)
+    """Learns the parts and their classifiers from a sample of usable vectors."""
+    count, width = vectors.shape
+    degree = min(degree, count - 1)
     if parts < 2 or degree < 1:
-        return Router(np.zeros((unit.shape[1] + 1, 1)))
-    graph = neighbour_graph(unit, degree)
+        return Router(np.zeros((width + 2, 1)), np.zeros((width + 1, 1)))
+    length = np.linalg.norm(vectors, axis=1)
+    graph = neighbour_graph(vectors, degree)
+    # Lengths that differ by rounding only must tell the classifier nothing.
+    router = Router(np.zeros(0), np.zeros(0), length.mean(),
+                    max(length.std(), 1e-3 * length.mean()))
     part = balanced_parts(graph, parts)
-    inputs = np.hstack([unit, np.ones((len(unit), 1))])
-    goal, weights, moment = np.eye(parts)[part], np.zeros((inputs.shape[1], parts)), 0.0
-    for _ in range(steps):
-        odds = inputs @ weights
-        odds = np.exp(odds - odds.max(axis=1, keepdims=True))
-        slope = inputs.T @ (odds / odds.sum(axis=1, keepdims=True) - goal) / len(inputs)
-        moment = 0.9 * moment + slope
-        weights -= 10 * moment
-    router = Router(weights)
-    scores = router.scores(unit)
-    home, order = scores.argmax(axis=1), np.argsort(np.argsort(-scores, axis=1), axis=1)
-    visits = order[np.arange(len(unit))[:, None], home[graph]]  # rank of each neighbour's part
+    router.placing = _softmax_weights(router.inputs(vectors), np.eye(parts)[part], steps)
+    home = router.places(vectors)
+    held = np.zeros((count, parts))  # the share of each vector's neighbours in each part
+    np.add.at(held, (np.arange(count)[:, None], home[graph]), 1 / degree)
+    router.routing = _softmax_weights(_directions(vectors), held, steps)
+    place = np.argsort(router.order(vectors), axis=1)
+    visits = place[np.arange(count)[:, None], home[graph]]  # rank of each neighbour's part
     router.probes = int(np.quantile(visits, recall, method="higher")) + 1
     return router
 
@@ -139,11 +173,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     if n and known.empty:
         known = rows.select("vector").limit(1).toPandas()["vector"]
     parts = max(1, min(n // part_rows, len(known) // part_sample))
-    router = fit_router(np.stack(known), parts) if n else Router(np.zeros((1, 1)))
+    router = fit_router(np.stack(known), parts) if n else Router(np.zeros((1, 1)), np.zeros((1, 1)))
 
     @F.pandas_udf("int")
     def home(vector: pd.Series) -> pd.Series:
-        return pd.Series(router.scores(np.stack(vector)).argmax(axis=1).astype("int32"))
+        return pd.Series(router.places(np.stack(vector)).astype("int32"))
 
     placed = stored(rows.withColumn("part", home("vector")), "placed-vectors")
     sizes = np.zeros(parts, np.int64)
@@ -152,7 +186,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
 
     @F.pandas_udf("array<int>")
     def routes(vector: pd.Series) -> pd.Series:
-        order = np.argsort(-router.scores(np.stack(vector)), axis=1, kind="stable")
+        order = router.order(np.stack(vector))
         needed = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
         return pd.Series([o[:max(router.probes, m)] for o, m in zip(order, needed)])
 

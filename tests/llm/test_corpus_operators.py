@@ -343,10 +343,12 @@ def test_every_training_text_moves_the_weights(spark):
         assert not np.allclose(weights[own], untouched)
 
 
-def test_neighbours_recall(spark):
+@pytest.mark.parametrize("spread", [0, 1])  # 1: the longest vectors are 1,000 times the shortest
+def test_neighbours_recall(spark, spread):
     random_state = np.random.default_rng(1)
     centres = random_state.normal(size=(12, 16))
     vectors = centres[np.arange(3000) % 12] + 0.5 * random_state.normal(size=(3000, 16))
+    vectors *= random_state.lognormal(0, spread, size=(3000, 1))
     vectors[100:400] = vectors[100]  # many equal vectors: ties go to the smaller id
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] * 16), (9060, [None] * 16)]
