@@ -98,7 +98,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3,
                                    .alias("variant"))
     shared = variants.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / block).cast("int")
-    placed = variants.join(shared, "variant").withColumn("blocks", blocks).withColumn(
+    # Spark takes the exploded variants for as small as the fingerprints they come from and
+    # would gather them in the driver to broadcast them; a merge join never does.
+    placed = variants.join(shared.hint("merge"), "variant").withColumn("blocks", blocks).withColumn(
         "own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int"))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     groups = met.groupBy("variant", F.least("own", "other").alias("a"),

@@ -137,6 +137,14 @@ def test_large_buckets_are_searched_in_blocks(spark):
     assert linked(4) == linked(4096)
 
 
+def test_variants_are_never_gathered_to_be_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(
+        str(tmp_path / "prints"))
+    links = simhash.near_links(spark.read.parquet(str(tmp_path / "prints")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mix_reaches_its_targets(spark, docs):
     cells = spark.createDataFrame([("a", "en", 900), ("a", "fr", 100), ("b", "en", 50),
                                    ("b", "fr", 150)], "source string, lang string, tokens long")
