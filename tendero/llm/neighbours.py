@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from tendero.llm.common import stored
 
+_PRODUCTS = 1 << 21
+
 
 def usable(vector: str) -> Column:
     """Whether a vector is neither null nor zero and has finite components only."""
@@ -33,13 +35,17 @@ def usable(vector: str) -> Column:
 
 
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
-    """For each vector the ``degree`` others with the largest inner product."""
-    rows = []
-    for at in range(0, len(vectors), 512):
-        near = vectors[at:at + 512] @ vectors.T
-        near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
-        rows.append(np.argpartition(-near, degree - 1, axis=1)[:, :degree])
-    return np.concatenate(rows)
+    """For each vector the ``degree`` others with the largest inner product.
+
+    Only about ``_PRODUCTS`` of the products are held at a time.
+    """
+    graph = np.empty((len(vectors), degree), np.int32)
+    step = max(1, _PRODUCTS // max(1, len(vectors)))
+    for at in range(0, len(vectors), step):
+        far = -(vectors[at:at + step] @ vectors.T)
+        far[np.arange(len(far)), at + np.arange(len(far))] = np.inf
+        graph[at:at + step] = np.argpartition(far, degree - 1, axis=1)[:, :degree]
+    return graph
 
 
 def balanced_parts(graph: np.ndarray, parts: int, passes: int = 5) -> np.ndarray:
@@ -49,8 +55,8 @@ def balanced_parts(graph: np.ndarray, parts: int, passes: int = 5) -> np.ndarray
     nodes move to where most of their neighbours are, as long as there is room.
     """
     n = len(graph)
-    links: list[list[int]] = [list(row) for row in graph]
-    for a, row in enumerate(graph):
+    links: list[list[int]] = graph.tolist()
+    for a, row in enumerate(graph.tolist()):
         for b in row:
             links[b].append(a)
     part, room = np.full(n, -1), -(-n // parts)
@@ -169,11 +175,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     sample = min(most_sample, max(least_sample, n // 10))
     share = min(1.0, sample / max(1, n))
     known = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select(
-        "vector").toPandas()["vector"]
-    if n and known.empty:
-        known = rows.select("vector").limit(1).toPandas()["vector"]
+        "vector").toArrow()["vector"]  # not a Python object for each component
+    if n and not len(known):
+        known = rows.select("vector").limit(1).toArrow()["vector"]
     parts = max(1, min(n // part_rows, len(known) // part_sample))
-    router = fit_router(np.stack(known), parts) if n else Router(np.zeros((1, 1)), np.zeros((1, 1)))
+    router = fit_router(np.stack(known.to_numpy()), parts) if n else Router(np.zeros((1, 1)), np.zeros((1, 1)))
 
     @F.pandas_udf("int")
     def home(vector: pd.Series) -> pd.Series:

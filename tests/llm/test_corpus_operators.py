@@ -9,6 +9,7 @@ import bisect
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -351,6 +352,17 @@ def test_every_training_text_moves_the_weights(spark):
         assert not np.allclose(weights[own], untouched)
 
 
+def test_neighbour_graph_holds_few_products_at_a_time():
+    vectors = np.random.default_rng(2).normal(size=(8192, 8))
+    tracemalloc.start()
+    graph = neighbours.neighbour_graph(vectors, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all products: 537 MB
+    score = vectors[-1] @ vectors.T
+    assert set(graph[-1]) == set(np.argsort(-score[:-1])[:5])
+
+
 @pytest.mark.parametrize("spread", [0, 1])  # 1: the longest vectors are 1,000 times the shortest
 def test_neighbours_recall(spark, spread):
     random_state = np.random.default_rng(1)
