@@ -72,7 +72,9 @@ def merge_by_document(spark: SparkSession, table: str, versions: str,
     read the table through ``merged_lines``.
     """
     vcols = ["doc_id", "fetched_at", "src", "page_id"]
-    best = latest_versions(candidates, "doc_id", order)
+    # Kept, since candidates can be costly to work out: pages are parsed for them.
+    best = latest_versions(candidates, "doc_id", order).where("doc_id is not null").withColumn(
+        "block", F.floor(F.col("doc_id") / block_size).cast("bigint")).checkpoint(eager=True)
     stored_v = read_line_table_or_none(
         spark, versions, "doc_id bigint, fetched_at timestamp_ntz, src int, page_id bigint, "
         "block bigint")
@@ -81,11 +83,9 @@ def merge_by_document(spark: SparkSession, table: str, versions: str,
             stored_v.select(*vcols, F.lit(0).alias("_new")))
         won = pick_one(contenders, ["doc_id"], [*order, F.col("_new").asc()])
         changed_ids = won.where(F.col("_new") == 1).select("doc_id")
+        changed = best.join(changed_ids, "doc_id", "left_semi").checkpoint(eager=True)
     else:
-        changed_ids = best.select("doc_id")
-    changed = best.join(changed_ids, "doc_id", "left_semi").withColumn(
-        "block", F.floor(F.col("doc_id") / block_size).cast("bigint"))
-    changed = changed.checkpoint(eager=True)
+        changed = best
     blocks = changed.select("block").distinct()
     new_lines = build_lines(changed).withColumn(
         "block", F.floor(F.col("doc_id") / block_size).cast("bigint"))
@@ -102,8 +102,10 @@ def merge_by_document(spark: SparkSession, table: str, versions: str,
         else:
             new_versions = kept.unionByName(new_versions)
     # Materialise before overwriting: the rewritten blocks are read from these copies.
-    new_lines = new_lines.checkpoint(eager=True)
-    new_versions = new_versions.checkpoint(eager=True)
+    if stored_lines is not None:
+        new_lines = new_lines.checkpoint(eager=True)
+    if stored_v is not None:
+        new_versions = new_versions.checkpoint(eager=True)
     for df, path in ((new_lines, table), (new_versions, versions)):
         (df.repartition("block").sortWithinPartitions("doc_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

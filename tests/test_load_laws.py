@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tendero import schemas
+from tendero.operators.incremental import merge_by_document, merged_lines
 from tendero.plans.increments import (
     CATALOG,
     add_new_items,
@@ -55,6 +56,35 @@ def test_invoice_merge_matches_latest_versions_in_any_order(spark, data_dir, tmp
     assert _line_keys(merge_invoices(spark, cands.where(F.col("src") == 0), split)) == sorted(want)
 
 
+def test_merge_works_its_candidates_out_once(spark, tmp_path):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(source):
+        worked_out.add(1)
+        return source
+
+    table, versions = str(tmp_path / "lines"), str(tmp_path / "versions")
+
+    def merge(day, ids):
+        rows = [(i, T0 + dt.timedelta(days=day), 0, None) for i in ids]
+        docs = spark.createDataFrame(
+            rows, "doc_id bigint, fetched_at timestamp_ntz, src int, page_id bigint").withColumn(
+            "src", counted.asNondeterministic()("src"))
+        before = worked_out.value
+        merge_by_document(
+            spark, table, versions, docs, [F.desc("fetched_at"), F.desc("src")],
+            lambda new: new.select("doc_id", "fetched_at"),
+            "doc_id bigint, fetched_at timestamp_ntz", block_size=10)
+        lines = merged_lines(spark.read.parquet(table)).collect()
+        return worked_out.value - before, sorted((r.doc_id, (r.fetched_at - T0).days) for r in lines)
+
+    # A document without an id has no place in the table.
+    assert merge(1, [1, 2, 30, None]) == (4, [(1, 1), (2, 1), (30, 1)])
+    assert merge(2, [2, 3]) == (2, [(1, 1), (2, 2), (3, 2), (30, 1)])
+    assert merge(1, [2, 3]) == (2, [(1, 1), (2, 2), (3, 2), (30, 1)])
+
+
 def _item(i, name, inventory, fields, type_="product"):
     inv = "null" if inventory is None else inventory
     return (f'{{"id":{i},"name":"{name}","type":"{type_}","inventory":{inv},'
