@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     groups = simhash.near_duplicate_groups(keyed.select(place.alias("place"), "text"),
                                            id_column="place")
     first = groups.where("place = component_id").select("place._row")
-    return keyed.join(first, "_row", "left_semi").select(docs.columns)
+    return keyed.join(first.hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

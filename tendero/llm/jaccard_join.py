@@ -293,11 +293,11 @@ def similar_documents(docs: DataFrame, percent: int = 85, words: int = 4, tries:
     groups = stored(grouped.groupBy("label").agg(F.min("first_id").alias("component_id"),
                                                  F.count("*").alias("members")), "set-groups")
     lookup = stored(join_spread(grouped.select("node", "copies", "label"), groups, ["label"],
-                                "members", "node").select("node", "copies", "component_id"),
-                    "set-components")
+                                "members", "node", large=True).select(
+                                    "node", "copies", "component_id"), "set-components")
     # A document without words is a group of its own, under a key that no set has.
     found = join_spread(read.where("node is not null").select("_id", "size", "node"), lookup,
-                        ["node"], "copies", "_id")
+                        ["node"], "copies", "_id", large=True)
     alone = read.where("node is null").select("_id", "size", F.col("_id").alias("component_id"))
     return found.select("_id", "size", "component_id").union(alone).select(
         F.col("_id").alias(id_column), F.col("size").alias("n_shingles"), "component_id")

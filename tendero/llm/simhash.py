@@ -130,15 +130,18 @@ def near_duplicate_groups(docs: DataFrame, max_distance: int = 3, shingle_words:
     distinct = stored(prints.groupBy("fingerprint").agg(
         F.min("_id").alias("first_id"), F.count("*").alias("copies")), "distinct-fingerprints")
     links = stored(near_links(distinct, max_distance), "fingerprint-links")
+    # Tables with a row per fingerprint grow with the documents, but their files are small
+    # enough for Spark to gather them in the driver: merge joins keep them out of it.
     ends = links.union(links.select("root", "root").distinct())
     labels = link_components(ends, "member", "root").withColumnRenamed("member", "fingerprint")
-    labelled = distinct.join(labels, "fingerprint")
+    labelled = distinct.join(labels.hint("merge"), "fingerprint")
     groups = stored(labelled.groupBy("label").agg(
         F.min("first_id").alias("group_id"), F.count("*").alias("members")), "print-groups")
-    grouped = join_spread(labelled, groups, ["label"], "members", "fingerprint")
-    lookup = stored(distinct.join(grouped.select("fingerprint", "group_id"), "fingerprint", "left")
+    grouped = join_spread(labelled, groups, ["label"], "members", "fingerprint", large=True)
+    lookup = stored(distinct.join(grouped.select("fingerprint", "group_id").hint("merge"),
+                                  "fingerprint", "left")
                     .select("fingerprint", "copies",
                             F.coalesce("group_id", "first_id").alias("component_id")),
                     "print-components")
-    return join_spread(prints, lookup, ["fingerprint"], "copies", "_id").withColumnRenamed(
-        "_id", id_column)
+    return join_spread(prints, lookup, ["fingerprint"], "copies", "_id",
+                       large=True).withColumnRenamed("_id", id_column)

@@ -146,6 +146,19 @@ def test_variants_are_never_gathered_to_be_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicate_groups_stay_out_of_the_driver(spark, tmp_path):
+    """Only keys with many rows may be broadcast, never a row for each document."""
+    spark.range(300).select(F.col("id").alias("doc_id"), F.concat_ws(
+        " ", F.sha2(F.col("id").cast("string"), 256), F.lit("some more words")).alias("text"),
+        F.lit("en").alias("lang")).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_row" in plan and "SortMergeJoin [fingerprint" in plan
+    assert plan.count("BroadcastHashJoin") <= 1
+    assert kept.count() == 300
+
+
 def test_mix_reaches_its_targets(spark, docs):
     cells = spark.createDataFrame([("a", "en", 900), ("a", "fr", 100), ("b", "en", 50),
                                    ("b", "fr", 150)], "source string, lang string, tokens long")
