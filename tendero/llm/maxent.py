@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,10 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), END]
 
 
+def _ending(word: bytes) -> int:
+    return xxhash.xxh32_intdigest(word.rstrip(b".,")[-3:]) % _SUFFIXES
+
+
 @dataclass
 class WordClasses:
     """A class for every word: listed ones by their company, others by their ending."""
@@ -51,52 +55,108 @@ class WordClasses:
         if word == END:
             return 0
         known = self.listed.get(word)
-        return int(self.endings[xxhash.xxh32_intdigest(word.rstrip(b".,")[-3:]) % _SUFFIXES]
-                   ) if known is None else known
+        return int(self.endings[_ending(word)]) if known is None else known
 
 
-def induce_classes(texts: list[str], common: int = 1000, listed: int = 30_000,
-                   rounds: int = 10) -> WordClasses:
-    """Groups words by the kind of text they appear in, on a small sample of texts.
+class _Slots(dict):
+    """Numbers words: listed ones by their rank, all others by their ending."""
 
-    Texts are clustered by their common words; a word takes the cluster that uses it
-    most, relative to the cluster's length.
-    """
-    split = [words_of(t)[:-1] for t in texts]
-    totals: dict[bytes, int] = {}
-    for words in split:
-        for w in words:
-            totals[w] = totals.get(w, 0) + 1
-    ranked = sorted(totals, key=lambda w: (-totals[w], w))
-    if not ranked:
-        return WordClasses()
-    column = {w: i for i, w in enumerate(ranked[:common])}
-    table = np.zeros((len(split), len(column)), np.float32)
-    for row, words in enumerate(split):
-        np.add.at(table[row], [column[w] for w in words if w in column], 1)
-    table = np.sqrt(table)
-    table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+    def __init__(self, listed: list[bytes]) -> None:
+        super().__init__(zip(listed, range(len(listed))))
+        self.listed = listed
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > len(self.listed) + 300_000:
+            self.clear()
+            self.update(zip(self.listed, range(len(self.listed))))
+        self[word] = slot = len(self.listed) + _ending(word)
+        return slot
+
+    def of(self, texts: Iterable[str], endings: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Slot and text number of every word; without ``endings`` unlisted words share one."""
+        split = [words_of(t)[:-1] for t in texts]
+        sizes = np.array([len(w) for w in split], np.int64)
+        words = chain.from_iterable(split)
+        slots = np.fromiter(map(self.__getitem__, words) if endings else
+                            map(self.get, words, repeat(len(self.listed))), np.int64, sizes.sum())
+        return slots, np.repeat(np.arange(len(split)), sizes)
+
+
+def _unit(table: np.ndarray) -> np.ndarray:
+    return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+
+
+def _text_vectors(slots: np.ndarray, text: np.ndarray, texts: int, common: int) -> np.ndarray:
+    """Unit vectors from the roots of how often each text has each of the first slots."""
+    used = slots < common
+    counts = np.bincount(text[used] * common + slots[used], minlength=texts * common)
+    return _unit(np.sqrt(counts.reshape(texts, common).astype(np.float32)))
+
+
+def _first_centres(table: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """Centres of a few texts, for the clustering of all texts to start from."""
     centres = [table[0]]
     for _ in range(CLASSES - 2):  # each further centre is the text least like the others
         centres.append(table[(table @ np.array(centres).T).max(axis=1).argmin()])
     centres = np.array(centres)
     for _ in range(rounds):
         cluster = (table @ centres.T).argmax(axis=1)
-        sums = np.array([table[cluster == k].sum(axis=0) for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    position = {w: i for i, w in enumerate(ranked)}
-    uses = np.zeros((len(ranked), CLASSES - 1))
-    for words, k in zip(split, cluster):
-        np.add.at(uses, ([position[w] for w in words], k), 1)
-    size = np.maximum(uses.sum(axis=0), 1)
-    best = (uses / size).argmax(axis=1) + 1
-    endings = np.zeros((_SUFFIXES, CLASSES))
-    for w, k in zip(ranked, best):
-        endings[xxhash.xxh32_intdigest(w.rstrip(b".,")[-3:]) % _SUFFIXES, k] += 1
-    usual = int(np.bincount(best).argmax())
-    endings[:, usual] += 0.5
-    return WordClasses({w: int(k) for w, k in zip(ranked[:listed], best)},
-                       endings.argmax(axis=1).astype(np.int8))
+        centres = _unit(np.array([table[cluster == k].sum(axis=0) for k in range(len(centres))]))
+    return centres
+
+
+def learn_classes(texts: DataFrame, listed: list[bytes], starts: list[str],
+                  common: int = 1000, rounds: int = 1) -> WordClasses:
+    """Groups words by the kind of text they appear in, over all ``texts``.
+
+    Texts are clustered by the first ``common`` of the ``listed`` words, which come most
+    frequent first; ``starts`` are a few texts that the centres start from.  A word takes the
+    cluster that uses it most, relative to the cluster's length.  Words that are not listed
+    are counted together by their ending.
+    """
+    if not starts:
+        return WordClasses()
+    common, width = max(1, min(common, len(listed))), len(listed) + _SUFFIXES
+    centres = _first_centres(_text_vectors(*_Slots(listed).of(starts, endings=False), len(starts),
+                                           common))
+
+    def summed(of_words: bool, centres: np.ndarray) -> np.ndarray:
+        """Per cluster, the sum of its texts' vectors or the uses of each slot."""
+        columns = width if of_words else common
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            numbers, total = _Slots(listed), np.zeros(len(centres) * columns)
+            for batch in batches:
+                for at in range(0, len(batch), 512):
+                    some = batch["text"].iloc[at:at + 512]
+                    slots, text = numbers.of(some, endings=of_words)
+                    table = _text_vectors(slots, text, len(some), common)
+                    cluster = (table @ centres.T).argmax(axis=1)
+                    if of_words:
+                        total += np.bincount(cluster[text] * columns + slots, minlength=len(total))
+                    else:
+                        total += (np.eye(len(centres), dtype=np.float32)[cluster].T @ table).ravel()
+            cell = np.flatnonzero(total)
+            yield pd.DataFrame({"cell": cell, "value": total[cell]})
+
+        found = texts.select("text").mapInPandas(add, "cell int, value double").groupBy(
+            "cell").agg(F.sum("value").alias("value")).toPandas()  # at most a row per cell
+        total = np.zeros(len(centres) * columns)
+        total[found["cell"]] = found["value"]
+        return total.reshape(len(centres), columns)
+
+    for _ in range(rounds):
+        centres = _unit(summed(False, centres)).astype(np.float32)
+    uses = summed(True, centres).T
+    uses /= np.maximum(uses.sum(axis=0), 1)
+    best = uses[:len(listed)].argmax(axis=1) + 1
+    endings = uses[len(listed):].copy()
+    if listed:
+        np.add.at(endings, [_ending(w) for w in listed], uses[:len(listed)])
+    known = endings.any(axis=1)
+    usual = np.bincount(best if listed else endings[known].argmax(axis=1) + 1, minlength=2)
+    return WordClasses({w: int(k) for w, k in zip(listed, best)}, np.where(
+        known, endings.argmax(axis=1) + 1, usual.argmax() or 1).astype(np.int8))
 
 
 class _Tokens(dict):
@@ -212,23 +272,23 @@ def train_classifier(docs: DataFrame, classes: WordClasses, shares: np.ndarray,
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
                 text_column: str = "text", frequent_words: int = 100_000,
-                class_sample: int = 1500) -> DataFrame:
+                listed_words: int = 30_000, first_texts: int = 1500) -> DataFrame:
     """Log10 probabilities of all texts under a model of those marked as ``training``.
 
     Per row: the id, ``training``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` (add-one word frequencies alone) and ``score`` (the whole model).
     Words unseen in training count as one unknown word of their class.  Null texts are
     empty: they consist of their end.  Repeated rows are scored each.  At most
-    ``frequent_words`` counts are looked up in the tasks.
+    ``frequent_words`` counts are looked up in the tasks, and the ``listed_words`` most
+    frequent words have a class of their own.  The classes come from all training texts; about ``first_texts`` of
+    them give the clustering its start.
     """
     texts = docs.select(F.col(id_column).alias("id"), training.alias("training"),
                         text_or_empty(text_column).alias("text"))
     learned = texts.where("training")
     size = max(1, learned.count())
     draw = F.pmod(F.xxhash64("id", "text", F.lit(7)), F.lit(1_000_000))
-    sample = learned.where(draw < class_sample / size * 1_000_000).select(
-        "text").toPandas()
-    classes = induce_classes(sample["text"].tolist())
+    starts = learned.where(draw < first_texts / size * 1_000_000).select("text").toPandas()
     words = F.array_append(F.array_remove(F.split(ascii_lower(F.col("text")),
                                                   f"[{WHITE_SPACE}]+"), ""), F.lit(""))
     counts = stored(learned.select(F.explode(words).alias("word")).groupBy("word").agg(
@@ -242,6 +302,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
             floor = int(2 ** ((step + 1) / 4)) + 1
             break
     common = {r["word"].encode(): r["n"] for r in counts.where(F.col("n") >= floor).collect()}
+    ranked = counts.where("word != ''").orderBy(F.desc("n"), "word").limit(listed_words).collect()
+    classes = learn_classes(learned, [r["word"].encode() for r in ranked], starts["text"].tolist())
 
     def by_class(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

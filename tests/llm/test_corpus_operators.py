@@ -351,6 +351,19 @@ def test_known_context_makes_a_text_likelier(spark):
     assert np.mean([r["score"] > r["base_score"] for r in held]) > 0.9
 
 
+def test_word_classes_come_from_all_texts(spark):
+    # Made-up texts of two kinds; "late" words are in none of the texts to start from.
+    kinds = [["tea", "cup", "milk"], ["bolt", "nut", "gear"]]
+    starts = [" ".join(kinds[i % 2] * 3) for i in range(8)]
+    late = [" ".join(kinds[i % 2] * 3 + [f"late{i % 2}"] * 2 + [f"once{i}{('ing', 'ous')[i % 2]}"])
+            for i in range(60)]
+    listed = [w.encode() for w in [*kinds[0], *kinds[1], "late0", "late1"]]
+    classes = maxent.learn_classes(spark.createDataFrame([(t,) for t in starts + late],
+                                                         "text string"), listed, starts)
+    assert classes(b"late0") == classes(b"tea") != classes(b"bolt") == classes(b"late1")
+    assert classes(b"nothing") == classes(b"tea") and classes(b"serious") == classes(b"bolt")
+
+
 def test_every_training_text_moves_the_weights(spark):
     # Made-up texts of two words each: a text's second word is the only one in its context.
     rows = [(i, f"first{i} second{i}") for i in range(40)]
