@@ -13,13 +13,14 @@ by a 64-bit hash of the word.
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,56 @@ def _ending(word: bytes) -> int:
     return xxhash.xxh32_intdigest(word.rstrip(b".,")[-3:]) % _SUFFIXES
 
 
+def _as_bytes(words: pa.Array) -> list[bytes]:
+    return words.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _endings(words: pa.Array) -> np.ndarray:
+    """``_ending`` of many words, each ending hashed once."""
+    bare = pc.ascii_rtrim(words, characters=".,").cast(pa.large_binary())
+    coded = pc.binary_slice(bare, -3).dictionary_encode()
+    return np.array([_ending(w) for w in _as_bytes(coded.dictionary)], np.int64)[
+        coded.indices.to_numpy()]
+
+
+@dataclass
+class CodedTexts:
+    """The tokens of several texts in a row, by their place among the distinct words.
+
+    Distinct words are looked up and hashed all at once, which is several times faster
+    than to do so for every token.
+    """
+
+    words: list[bytes]
+    endings: np.ndarray
+    code: np.ndarray
+    text: np.ndarray
+
+    @staticmethod
+    def of(texts: Iterable[str]) -> CodedTexts:
+        """Finds the same tokens as ``words_of``."""
+        text = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+        # What follows the last space is empty: the end of the text.
+        nothing, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
+        spaced = pc.if_else(pc.equal(text, nothing), text,
+                            pc.binary_join_element_wise(text, nothing, space))
+        split = pc.ascii_split_whitespace(spaced)
+        coded = split.flatten().dictionary_encode()
+        return CodedTexts(
+            _as_bytes(coded.dictionary), _endings(coded.dictionary), coded.indices.to_numpy(),
+            np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy()))
+
+    def look_up(self, table: dict[bytes, float], missing: float, kind: type = np.int64
+                ) -> np.ndarray:
+        """The value of each distinct word."""
+        return _look_up(table, self.words, missing, kind)
+
+
+def _look_up(table: dict[bytes, float], words: list[bytes], missing: float,
+             kind: type = np.int64) -> np.ndarray:
+    return np.fromiter(map(table.get, words, repeat(missing)), kind, len(words))
+
+
 @dataclass
 class WordClasses:
     """A class for every word: listed ones by their company, others by their ending."""
@@ -51,35 +102,25 @@ class WordClasses:
     listed: dict[bytes, int] = field(default_factory=dict)
     endings: np.ndarray = field(default_factory=lambda: np.ones(_SUFFIXES, np.int8))
 
-    def __call__(self, word: bytes) -> int:
-        if word == END:
-            return 0
-        known = self.listed.get(word)
-        return int(self.endings[_ending(word)]) if known is None else known
-
+    def __post_init__(self) -> None:
+        self.listed = {**self.listed, END: 0}
 
-class _Slots(dict):
-    """Numbers words: listed ones by their rank, all others by their ending."""
+    def __call__(self, word: bytes) -> int:
+        return int(self.of([word], np.array([_ending(word)]))[0])
 
-    def __init__(self, listed: list[bytes]) -> None:
-        super().__init__(zip(listed, range(len(listed))))
-        self.listed = listed
+    def of(self, words: list[bytes], endings: np.ndarray) -> np.ndarray:
+        """The classes of many words, given their endings."""
+        known = _look_up(self.listed, words, -1)
+        return np.where(known < 0, self.endings[endings], known)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > len(self.listed) + 300_000:
-            self.clear()
-            self.update(zip(self.listed, range(len(self.listed))))
-        self[word] = slot = len(self.listed) + _ending(word)
-        return slot
 
-    def of(self, texts: Iterable[str], endings: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """Slot and text number of every word; without ``endings`` unlisted words share one."""
-        split = [words_of(t)[:-1] for t in texts]
-        sizes = np.array([len(w) for w in split], np.int64)
-        words = chain.from_iterable(split)
-        slots = np.fromiter(map(self.__getitem__, words) if endings else
-                            map(self.get, words, repeat(len(self.listed))), np.int64, sizes.sum())
-        return slots, np.repeat(np.arange(len(split)), sizes)
+def _slots(texts: Iterable[str], ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Slot and text number of every word: listed ones by rank, all others by their ending."""
+    coded = CodedTexts.of(texts)
+    rank = coded.look_up(ranks, -1)
+    slots = np.where(rank < 0, len(ranks) + coded.endings, rank)[coded.code]
+    is_word = coded.look_up({END: 0}, 1)[coded.code] > 0
+    return slots[is_word], coded.text[is_word]
 
 
 def _unit(table: np.ndarray) -> np.ndarray:
@@ -117,19 +158,19 @@ def learn_classes(texts: DataFrame, listed: list[bytes], starts: list[str],
     if not starts:
         return WordClasses()
     common, width = max(1, min(common, len(listed))), len(listed) + _SUFFIXES
-    centres = _first_centres(_text_vectors(*_Slots(listed).of(starts, endings=False), len(starts),
-                                           common))
+    ranks = dict(zip(listed, range(len(listed))))
+    centres = _first_centres(_text_vectors(*_slots(starts, ranks), len(starts), common))
 
     def summed(of_words: bool, centres: np.ndarray) -> np.ndarray:
         """Per cluster, the sum of its texts' vectors or the uses of each slot."""
         columns = width if of_words else common
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            numbers, total = _Slots(listed), np.zeros(len(centres) * columns)
+            total = np.zeros(len(centres) * columns)
             for batch in batches:
                 for at in range(0, len(batch), 512):
                     some = batch["text"].iloc[at:at + 512]
-                    slots, text = numbers.of(some, endings=of_words)
+                    slots, text = _slots(some, ranks)
                     table = _text_vectors(slots, text, len(some), common)
                     cluster = (table @ centres.T).argmax(axis=1)
                     if of_words:
@@ -159,36 +200,6 @@ def learn_classes(texts: DataFrame, listed: list[bytes], starts: list[str],
         known, endings.argmax(axis=1) + 1, usual.argmax() or 1).astype(np.int8))
 
 
-class _Tokens(dict):
-    """Numbers the words seen lately; ``hashes``, ``classes`` and ``counts`` go by number.
-
-    A count is log10(count + 1), or nan if it must be joined; ``codes`` are the words'
-    ``xxhash64`` for that join.
-    """
-
-    def __init__(self, classes: WordClasses, frequent: dict[bytes, int] | None = None) -> None:
-        super().__init__()
-        self.class_of, self.frequent = classes, frequent or {}
-        self.hashes, self.classes = array("q"), array("q")
-        self.counts, self.codes = array("d"), array("Q")
-
-    def __missing__(self, word: bytes) -> int:
-        count = self.frequent.get(word)
-        self.hashes.append(xxhash.xxh32_intdigest(word))
-        self.classes.append(self.class_of(word))
-        self.counts.append(math.nan if count is None else math.log10(count + 1))
-        self.codes.append(xxhash.xxh64_intdigest(word, 42) if count is None else 0)
-        number = self[word] = len(self)
-        return number
-
-    def forget(self) -> None:
-        """Starts anew once there are many words; numbers given before no longer hold."""
-        if len(self) > 300_000:
-            self.clear()
-            for column in (self.hashes, self.classes, self.counts, self.codes):
-                del column[:]
-
-
 def features(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Feature buckets of every token; ``place`` is its position within its text."""
     columns, back = [], {}
@@ -201,23 +212,19 @@ def features(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1) % BUCKETS
 
 
-def _flat(split: list[list[bytes]], tokens: _Tokens) -> tuple[np.ndarray, ...]:
-    """Of several texts in a row: word number, hash, class, place in the text, text number."""
-    tokens.forget()
-    sizes = np.array([len(w) for w in split], np.int64)
-    number = np.fromiter(map(tokens.__getitem__, chain.from_iterable(split)), np.int64,
-                         sizes.sum())
-    text = np.repeat(np.arange(len(split)), sizes)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return (number, np.frombuffer(tokens.hashes, np.int64)[number],
-            np.frombuffer(tokens.classes, np.int64)[number], place, text)
+def _flat(coded: CodedTexts, classes: WordClasses) -> tuple[np.ndarray, np.ndarray]:
+    """Feature buckets and class of every token."""
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, coded.words), np.int64, len(coded.words))
+    place = np.arange(len(coded.text)) - np.searchsorted(coded.text, coded.text)
+    return (features(hashes[coded.code], place),
+            classes.of(coded.words, coded.endings)[coded.code])
 
 
 def _log_softmax(weights: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    odds = weights[buckets[:, 0]]
+    odds = weights.take(buckets[:, 0], axis=0)
     for column in buckets.T[1:]:
-        odds += weights[column]
-    odds -= odds.max(axis=1, keepdims=True)
+        odds += weights.take(column, axis=0)
+    odds -= odds.T.copy().max(axis=0)[:, None]  # several times faster than along short rows
     return odds - np.log(np.exp(odds).sum(axis=1, keepdims=True))
 
 
@@ -230,8 +237,10 @@ def train_step(weights: np.ndarray, speed: np.ndarray, buckets: np.ndarray, goal
     total = np.stack([np.bincount(buckets.ravel(), np.repeat(s, buckets.shape[1]),
                                   minlength=len(weights))[used] for s in slope.T], axis=1)
     total /= np.sqrt(len(goal))
-    speed[used] += total ** 2
-    weights[used] -= rate * total / np.sqrt(speed[used] + 1e-6)
+    pace = speed.take(used, axis=0)
+    pace += total ** 2
+    speed[used] = pace
+    weights[used] = weights.take(used, axis=0) - rate * total / np.sqrt(pace + 1e-6)
 
 
 def train_classifier(docs: DataFrame, classes: WordClasses, shares: np.ndarray,
@@ -247,12 +256,15 @@ def train_classifier(docs: DataFrame, classes: WordClasses, shares: np.ndarray,
         start = weights
 
         def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, speed, tokens, seen = start.copy(), np.zeros_like(start), _Tokens(classes), 0
+            own, speed, seen = start.copy(), np.zeros_like(start), 0
             for batch in batches:
-                for at in range(0, len(batch), 8):
-                    split = [words_of(t) for t in batch["text"].iloc[at:at + 8]]
-                    _, hashes, goal, place, _ = _flat(split, tokens)
-                    train_step(own, speed, features(hashes, place), goal)
+                for at in range(0, len(batch), 128):
+                    coded = CodedTexts.of(batch["text"].iloc[at:at + 128])
+                    buckets, goal = _flat(coded, classes)
+                    # Each step takes 8 texts.
+                    steps = np.searchsorted(coded.text, np.arange(8, coded.text[-1] + 1, 8))
+                    for part, aim in zip(np.split(buckets, steps), np.split(goal, steps)):
+                        train_step(own, speed, part, aim)
                     seen += len(goal)
             if seen:
                 used = np.flatnonzero(speed.any(axis=1))
@@ -301,13 +313,15 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
         if listed > frequent_words:
             floor = int(2 ** ((step + 1) / 4)) + 1
             break
-    common = {r["word"].encode(): r["n"] for r in counts.where(F.col("n") >= floor).collect()}
+    common = {r["word"].encode(): math.log10(r["n"] + 1)
+              for r in counts.where(F.col("n") >= floor).collect()}
     ranked = counts.where("word != ''").orderBy(F.desc("n"), "word").limit(listed_words).collect()
     classes = learn_classes(learned, [r["word"].encode() for r in ranked], starts["text"].tolist())
 
     def by_class(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"class": [classes(w.encode()) for w in batch["word"]],
+            words = pa.array(batch["word"], pa.large_string())
+            yield pd.DataFrame({"class": classes.of(_as_bytes(words), _endings(words)),
                                 "n": batch["n"]})
 
     sums = counts.mapInPandas(by_class, "class int, n long").groupBy("class").agg(
@@ -320,24 +334,26 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
     weights = train_classifier(learned, classes, shares)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = _Tokens(classes, common)
         for batch in batches:
-            for at in range(0, len(batch), 32):
-                some = batch.iloc[at:at + 32]
-                split = [words_of(t) for t in some["text"]]
-                number, hashes, group, place, text = _flat(split, tokens)
-                log_count = np.frombuffer(tokens.counts)[number]
+            for at in range(0, len(batch), 128):
+                some = batch.iloc[at:at + 128]
+                coded = CodedTexts.of(some["text"])
+                buckets, group = _flat(coded, classes)
+                log_count, text = coded.look_up(common, np.nan, float), coded.text
+                codes = np.array([xxhash.xxh64_intdigest(w, 42) if seldom else 0 for w, seldom in
+                                  zip(coded.words, np.isnan(log_count).tolist())], np.uint64)
+                log_count = log_count[coded.code]
                 chance = np.concatenate([
                     _log_softmax(weights, features_part)[np.arange(len(features_part)), goal]
-                    for features_part, goal in _chunks(features(hashes, place), group)])
+                    for features_part, goal in _chunks(buckets, group)])
                 rare = np.isnan(log_count)
 
                 def add(values: np.ndarray, text: np.ndarray = text, n: int = len(some)
                         ) -> np.ndarray:
                     return np.bincount(text, values, minlength=n)
 
-                codes = np.frombuffer(tokens.codes, np.int64)[number[rare]]
-                left = np.split(codes, np.searchsorted(text[rare], np.arange(1, len(some))))
+                left = np.split(codes.view(np.int64)[coded.code[rare]],
+                                np.searchsorted(text[rare], np.arange(1, len(some))))
                 yield pd.DataFrame({
                     "key": some["key"], "id": some["id"], "training": some["training"],
                     "n_tokens": np.bincount(text, minlength=len(some)),

@@ -351,6 +351,16 @@ def test_known_context_makes_a_text_likelier(spark):
     assert np.mean([r["score"] > r["base_score"] for r in held]) > 0.9
 
 
+def test_words_are_looked_up_once_however_often_they_occur():
+    texts = ["", " \t", "Tea tea\x0bTEA, " * 500, "\u00c9t\u00e9\u00a0x  y\n", "\x1c tea,. .,", "tea\x85r"]
+    coded = maxent.CodedTexts.of(texts)
+    assert len(set(coded.words)) == len(coded.words) == 9
+    assert [[coded.words[c] for c in coded.code[coded.text == i]]
+            for i in range(len(texts))] == [maxent.words_of(t) for t in texts]
+    classes = maxent.WordClasses({b"tea": 3}, np.arange(4096) % 7 + 1)
+    assert classes.of(coded.words, coded.endings).tolist() == [classes(w) for w in coded.words]
+
+
 def test_word_classes_come_from_all_texts(spark):
     # Made-up texts of two kinds; "late" words are in none of the texts to start from.
     kinds = [["tea", "cup", "milk"], ["bolt", "nut", "gear"]]
