@@ -21,7 +21,8 @@ Options:
 ``total``          collection size; when absent it is read from the count
                    probe at ``probe_template`` (``metadata.total``);
 ``page_size``      documents per page (default 30);
-``pages_per_partition``  pages fetched by one task (default 100);
+``pages_per_partition``  pages fetched by one task (default 100), more if a read would
+                   need over ``MOST_TASKS`` tasks;
 ``first_page_id``  page_id of the first page of this run (default 0);
 ``headers``        JSON object of request headers, such as authorisation;
 ``retries``        extra attempts after a failed request (default 2);
@@ -61,6 +62,8 @@ SOURCE_NAME = "tendero_api_pages"
 DOCUMENT_SOURCE_NAME = "tendero_api_documents"
 API_DOCUMENTS = ("resource string, start bigint, position int, id string, date date, "
                  "type string, document string")
+#: Tasks of one read, at most: the driver keeps a record of each, in every later step.
+MOST_TASKS = 200
 #: Request parameters that ask for documents dated from a day on, and of one type.
 DATE_PARAMETER, TYPE_PARAMETER = "date_afterOrNow", "type"
 
@@ -128,7 +131,8 @@ class ApiRequests:
         return int(json.loads(body)["metadata"]["total"])
 
     def ranges(self, first: int, end: int) -> list[RecordRange]:
-        step = self.page_size * self.per_partition
+        pages = -(-(end - first) // self.page_size)
+        step = self.page_size * max(self.per_partition, -(-pages // MOST_TASKS))
         return [RecordRange(at, min(at + step, end)) for at in range(first, end, step)]
 
     def attempts(self, template: str, start: int, limit: int) -> Iterator[tuple]:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tendero.plans.requests import answered_requests, follow_sales, needed_documents
-from tendero.sources.api import read_api_pages
+from tendero.sources.api import ApiPageStreamReader, read_api_pages
 from tendero.sources.pages import classify_pages, page_documents
 
 
@@ -89,3 +89,13 @@ def test_a_stream_goes_on_behind_the_last_record(spark, tmp_path):
     hold(80, (70, 5), (75, 5))
     assert follow() == list(range(0, 225, 3))  # what had failed
     assert follow() == list(range(0, 240, 3))
+
+
+def test_number_of_tasks_does_not_grow_with_the_collection():
+    reader = ApiPageStreamReader({"url_template": "", "resource": "invoices", "total": 7_000_001,
+                                  "pages_per_partition": 20})
+    parts = reader.partitions({"record": 5}, reader.latestOffset())
+    assert len(parts) <= 200
+    assert [p.first for p in parts] == [5, *[p.end for p in parts[:-1]]]
+    assert parts[-1].end == 7_000_001
+    assert len(reader.ranges(0, 1800)) == 3
