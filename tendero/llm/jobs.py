@@ -117,24 +117,35 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-#: Trusted documents that the quality model is counted on, at most (on average).
-TRUSTED_SAMPLE = 10_000
+def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among the distinct ``ids``, without moving their texts.
+
+    A bitmap of the ids' hashes, of bounded size, finds them and a few others, whose ids
+    are then worked out and left out.
+    """
+    size = min(1 << 27, max(1 << 15, 1 << (64 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    part, at = F.shiftright(place, 15).alias("part"), place % 32768
+    bits = ids.groupBy(part).agg(F.bitmap_construct_agg(at).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    near = documents.withColumn("part", part).join(F.broadcast(bits), "part").where(
+        F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1).select(documents.columns)
+    others = stored(near.select("doc_id").distinct().join(ids, "doc_id", "left_anti"), "other-ids")
+    return near.join(others, "doc_id", "left_anti").where("doc_id is not null")
 
 
 def text_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's perplexity under trusted text and whether to keep it."""
+    """Every document's perplexity under trusted text and whether to keep it.
+
+    All trusted documents are counted, and all set the limits, each without its own counts.
+    """
     documents = _documents(spark, tables).select("doc_id", "lang", "text")
     trusted = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select(
         "doc_id").where("doc_id is not null").distinct()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    share = min(0.5, TRUSTED_SAMPLE / max(1, trusted.count())) * 1_000_000
-    # Half of the trusted rows at least stay out of the model, to set the limits by.
-    sample = documents.join(F.broadcast(trusted.where(draw < share)), "doc_id")
-    model = kneser_ney.fit_kneser_ney(sample)
-    scored = stored(documents.select("doc_id", "lang", kneser_ney.perplexity(
-        F.col("text"), model).alias("perplexity")), "perplexities")
-    known = scored.join(trusted.where(draw >= share).withColumn("trusted", F.lit(True)),
-                        "doc_id", "left")
+    model = kneser_ney.fit_kneser_ney(_with_ids(documents, trusted))
+    scored = stored(kneser_ney.score_perplexity(documents, model), "perplexities")
+    known = scored.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left").withColumn(
+        "perplexity", F.when(F.col("trusted"), F.col("left_out")).otherwise(F.col("perplexity")))
     judged = kneser_ney.judge_quality(known, F.col("trusted"))
     return judged.select("doc_id", "lang", "perplexity", "max_perplexity", "keep")
 

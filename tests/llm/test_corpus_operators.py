@@ -333,6 +333,80 @@ def test_trusted_text_has_lower_perplexity(spark):
     assert good < junk and none == 1
 
 
+def kneser_ney_perplexity(trusted, text, left_out=False):
+    """Plain interpolated modified Kneser-Ney over all ``trusted`` texts."""
+    def pairs(text):
+        words = (text or "").lower().split()
+        return list(zip([None, *words], words))
+
+    def discounts(counts):
+        n = Counter(counts)
+        y = n[1] / max(1, n[1] + 2 * n[2])
+        steps = [k - (k + 1) * y * n[k + 1] / n[k] if n[k] else k / 2 for k in (1, 2, 3)]
+        return [0, *(min(max(s, 0.05), k - 0.05 if k == 1 else k - 0.1)
+                     for k, s in zip((1, 2, 3), steps))]
+
+    counts = Counter(p for t in trusted for p in pairs(t))
+    follows = Counter(word for _, word in counts)
+    total, given = Counter(), Counter()
+    steps, word_steps = discounts(counts.values()), discounts(follows.values())
+    for (before, _), n in counts.items():
+        total[before] += n
+        given[before] += steps[min(n, 3)]
+    taken = sum(word_steps[min(n, 3)] for n in follows.values())
+    own = Counter(pairs(text)) if left_out else Counter()
+    loss = 0
+    for before, word in pairs(text):
+        low = taken / len(counts) / (len(follows) + 1)
+        if word in follows:
+            low += (follows[word] - word_steps[min(follows[word], 3)]) / len(counts)
+        n = counts[before, word] - own[before, word]
+        if before in total:
+            low = low * given[before] / total[before] + (n - steps[min(n, 3)]) / total[before]
+        loss -= np.log(low)
+    return np.exp(loss / max(1, len(pairs(text))))
+
+
+@pytest.mark.parametrize("frequent_pairs", [0, 40, 1_000_000])
+def test_perplexity_counts_frequent_and_rare_pairs(spark, frequent_pairs):
+    trusted = [prose(i, 150) for i in range(30)] + ["once only", None, ""]
+    texts = trusted + [prose(50, 90).upper(), "once\x0bonly \t never seen", "kabo1 kabo1 " * 40]
+    model = kneser_ney.fit_kneser_ney(
+        spark.createDataFrame([(t,) for t in trusted], "text string"), frequent_pairs)
+    rows = [(i, t, None if i % 2 else "en") for i, t in enumerate(texts)]
+    rows += [rows[3], (None, "once only", "en")]
+    got = kneser_ney.score_perplexity(spark.createDataFrame(
+        rows, "doc_id long, text string, lang string"), model).collect()
+    assert Counter((r["doc_id"], r["lang"]) for r in got) == Counter((r[0], r[2]) for r in rows)
+    for r in got:
+        text = "once only" if r["doc_id"] is None else texts[r["doc_id"]]
+        assert r["perplexity"] == pytest.approx(kneser_ney_perplexity(trusted, text), rel=1e-4)
+        if text in trusted:
+            assert r["left_out"] == pytest.approx(
+                kneser_ney_perplexity(trusted, text, left_out=True), rel=1e-4)
+
+
+def test_all_trusted_documents_are_counted_and_set_the_limits(spark, tmp_path):
+    texts = [prose(i, 80) for i in range(60)] + ["## x1 ## x2 ## x3"]
+    spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                          "doc_id long, text string, lang string").write.parquet(
+                              f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i < 40)) for i in range(50)] + [(None, 1), (3, 1)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    got = {r["doc_id"]: r for r in jobs.text_quality(spark, str(tmp_path)).collect()}
+    want = [kneser_ney_perplexity(texts[:40], t, left_out=i < 40) for i, t in enumerate(texts)]
+    assert [got[i]["perplexity"] for i in range(61)] == pytest.approx(want, rel=1e-4)
+    limit = sorted(want[:40])[39]  # 98 % of 40 documents
+    assert [r["max_perplexity"] for r in got.values()] == pytest.approx([limit] * 61, rel=1e-4)
+    assert not got[60]["keep"] and sum(r["keep"] for r in got.values()) >= 40
+    empty = tmp_path / "empty"
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{tmp_path}/{name}.parquet").limit(0).write.parquet(
+            f"{empty}/{name}.parquet")
+    assert jobs.text_quality(spark, str(empty)).count() == 0
+
+
 def test_known_context_makes_a_text_likelier(spark):
     rows = [(i, prose(i, 80) if i % 2 else prose(i, 80).replace(" ", " É").upper())
             for i in range(300)] + [(300, None), (300, None), (301, "never seen")]
